@@ -35,19 +35,21 @@ def expand_paths(
     )
 
 
-def ancestor_closure(nodes: DataFrame, descriptors: DataFrame) -> DataFrame:
+def ancestor_closure(nodes: DataFrame, descriptors: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every proper ancestor path of every node, labelled with the headings there.
 
     ``nodes`` holds ``dui, term, treenum, termtype``; ``descriptors`` holds
     ``dui, term, treenum``. Each node yields one row per proper prefix and per
     descriptor row at that prefix, or one row with NULL labels when no heading
-    sits there. One-segment nodes have no rows. No deduplication.
+    sits there. One-segment nodes have no rows. No deduplication. Node columns
+    named in ``carry`` are passed through after the closure columns.
     """
     targets = nodes.select(
         F.col("dui").alias("target_dui"),
         "term",
         F.col("treenum").alias("target_treenum"),
         "termtype",
+        *carry,
     )
     prefixes = expand_paths(targets, "target_treenum", proper=True).drop("depth")
     labels = descriptors.select(
@@ -63,6 +65,7 @@ def ancestor_closure(nodes: DataFrame, descriptors: DataFrame) -> DataFrame:
         "parent_treenum",
         "parent_dui",
         "parent_term",
+        *carry,
     )
 
 

@@ -132,7 +132,7 @@ def path_levels_job(spark: SparkSession, folder: str) -> DataFrame:
 # The descendant walk.
 
 
-def _walk_state(spark: SparkSession, relations: DataFrame, name: str, *params: object) -> str:
+def snapshot_walk_state(spark: SparkSession, relations: DataFrame, name: str, *params: object) -> str:
     return walk_state_dir(spark, name, *params, relations.inputFiles())
 
 
@@ -144,7 +144,7 @@ def walk_descendants_job(
 ) -> DataFrame:
     """Edges reached by walking down from ``seed``, one row per edge and level."""
     relations = load_vocabulary(spark, folder).relations
-    state = _walk_state(spark, relations, "descendants", seed, max_depth)
+    state = snapshot_walk_state(spark, relations, "descendants", seed, max_depth)
     return walk_descendants(relations, seed, max_depth, state)
 
 
@@ -158,7 +158,7 @@ def labelled_descendant_walk_job(
     tables = load_vocabulary(spark, folder)
     run_id = new_run_id()
     lookup = publish(build_concept_lookup(tables), "concept_lookup", run_id)
-    state = _walk_state(spark, tables.relations, "descendants", seed, max_depth)
+    state = snapshot_walk_state(spark, tables.relations, "descendants", seed, max_depth)
     labelled = build_labelled_walk(tables, lookup, seed, max_depth, state)
     return publish(labelled, "labelled_descendant_walk", run_id).orderBy(*LABELLED_WALK_ORDER)
 

@@ -63,14 +63,14 @@ def starts_with_any(path: ColumnOrName, prefixes: Iterable[str]) -> Column:
     """True when the path, as stored, starts with any prefix (character match).
 
     ``C`` covers ``C01`` and ``C04.557``; matching is case-sensitive and a NULL
-    path never matches. Each test becomes a ``StringStartsWith`` filter that
-    Parquet scans can push down.
+    path never matches (the test is NULL, which a filter drops). The OR of
+    ``StringStartsWith`` tests is pushed down into Parquet scans.
     """
     p = _col(path)
     tests = [p.startswith(x) for x in prefixes]
     if not tests:
         raise ValueError("at least one prefix is required")
-    return F.coalesce(reduce(or_, tests), F.lit(False))
+    return reduce(or_, tests)
 
 
 def ordinal_path(path: ColumnOrName, n: ColumnOrName, width: int = 0) -> Column:

@@ -78,7 +78,8 @@ def read_extensions_csv(spark: SparkSession, path: str) -> DataFrame:
     The file has a header row (any letter case), may use CRLF line endings,
     quoted fields with commas, doubled quotes and line breaks. Every column is
     read as a string, only empty fields become NULL, and columns are picked by
-    name so their order in the file does not matter. A ``submitted_at`` column,
+    name so their order in the file does not matter. A line break inside a
+    quoted field is read as ``\n`` whatever the file's line endings. A ``submitted_at`` column,
     when present, is kept as a string; missing columns become NULL.
     """
     raw = spark.read.csv(

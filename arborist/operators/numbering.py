@@ -19,6 +19,11 @@ while spreading large groups over many tasks:
 
 Rows that tie on every ordering key get consecutive numbers in some order;
 such rows are interchangeable wherever the library numbers them.
+
+The size of the largest group is measured first (one aggregation, combined on
+the map side). When no group exceeds ``max_group_rows``, a plain
+``row_number`` window is used: each group then fits one task by that bound,
+and the job avoids the range sampling and the checkpoint write.
 """
 
 from __future__ import annotations
@@ -32,6 +37,8 @@ from pyspark.sql import functions as F
 from arborist.session import checkpoint_dir
 
 _POS_BITS = 33
+# Largest group numbered with a plain window; bigger groups are spread over partitions.
+MAX_WINDOW_GROUP_ROWS = 1_000_000
 
 
 def number_within_groups(
@@ -39,6 +46,7 @@ def number_within_groups(
     group_cols: Sequence[str],
     order_cols: Sequence[Column],
     out_col: str = "n",
+    max_group_rows: int = MAX_WINDOW_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``out_col`` = 1, 2, ... within each group of ``group_cols``, by ``order_cols``.
 
@@ -46,6 +54,17 @@ def number_within_groups(
     NULL group values form their own group. Returns the input columns plus
     ``out_col`` (an int).
     """
+    largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_group_rows:
+        window = Window.partitionBy(*group_cols).orderBy(*order_cols)
+        return df.withColumn(out_col, F.row_number().over(window).cast("int"))
+    return _number_spread(df, group_cols, order_cols, out_col)
+
+
+def _number_spread(
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], out_col: str
+) -> DataFrame:
+    """Numbering for groups too large for one task (steps 1-5 above)."""
     spark = df.sparkSession
     columns = df.columns
     keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order_cols)

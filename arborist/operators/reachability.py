@@ -71,8 +71,9 @@ def _shortest_reach(edges: DataFrame, rounds: _Rounds, stop_on_cycle: bool) -> D
     schema = frontier.schema
     paths = [path]
     steps = 1
+    loops = frontier.where(F.col("src") == F.col("dst")).limit(1).count() if stop_on_cycle else 0
     while True:
-        if stop_on_cycle and frontier.where(F.col("src") == F.col("dst")).limit(1).count() > 0:
+        if loops:
             raise CycleError("the edges contain a cycle")
         seen = rounds.read(paths, schema).select("src", "dst")
         extended = (
@@ -84,8 +85,12 @@ def _shortest_reach(edges: DataFrame, rounds: _Rounds, stop_on_cycle: bool) -> D
             .withColumn("steps", F.lit(steps + 1))
         )
         frontier, path = rounds.store(extended)
-        if frontier.count() == 0:
+        size, loops = frontier.agg(
+            F.count(F.lit(1)), F.count(F.when(F.col("src") == F.col("dst"), 1))
+        ).first()
+        if size == 0:
             break
+        loops = loops if stop_on_cycle else 0
         paths.append(path)
         steps += 1
     return rounds.read(paths, schema)
@@ -135,11 +140,14 @@ def walk_cycle_check(relations: DataFrame, sab: str = THESAURUS, kinds=STEP_KIND
 def mapping_components(relations: DataFrame) -> DataFrame:
     """Connected components of the undirected supplemental mapping graph.
 
-    Min-label propagation: every concept starts with its own id and takes the
-    smallest label among itself and its neighbours, round after round, until
-    no label changes. Messages are combined per concept on the map side, so a
-    heading with a great many mapped concepts only sends one row per task.
-    Returns ``cui, component`` (smallest id in the component) and ``size``.
+    Min-label propagation with pointer jumping: every concept starts with the
+    smallest id among itself and its neighbours; each round it takes the
+    smallest label offered by a neighbour and then the label of its label,
+    until no label changes. Labels are always ids from the same component,
+    and at the fixed point every concept holds its component's smallest id.
+    Jumping lets labels travel along long chains in few rounds. Offers are
+    combined per concept on the map side, so a heading with a great many
+    mapped concepts sends one row per task. Returns ``cui, component, size``.
     """
     spark = relations.sparkSession
     rounds = _Rounds(spark, "components")
@@ -164,14 +172,20 @@ def mapping_components(relations: DataFrame) -> DataFrame:
             .groupBy(F.col("dst").alias("cui"))
             .agg(F.min("label").alias("offer"))
         )
-        updated = labels.join(offers, "cui", "left").select(
-            "cui", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
+        propagated = labels.join(offers, "cui", "left").select(
+            "cui",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
         )
-        stored, _ = rounds.store(updated)
-        changed = stored.where(F.col("changed")).limit(1).count()
+        of_label = labels.select(F.col("cui").alias("label"), F.col("label").alias("next"))
+        jumped = propagated.join(of_label, "label", "left").select(
+            "cui",
+            F.least("label", F.coalesce("next", "label")).alias("label"),
+            "old",
+        )
+        stored, _ = rounds.store(jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old"))
         labels = stored.select("cui", "label")
-        if changed == 0:
+        if stored.where(F.col("changed")).limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label", "inner").select(

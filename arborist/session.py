@@ -46,21 +46,22 @@ def build_session(master: str | None = None, app_name: str = "arborist", **conf:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint directory of the session.
 
-    Reads the directory already set on the context, else the
-    ``spark.checkpoint.dir`` setting (and applies it). Raises when neither is
-    set, because a local temporary folder would not survive executor loss.
+    Prefers the ``spark.checkpoint.dir`` setting: it is the same folder for
+    every application, so state written there (walk levels, stream offsets)
+    can be resumed by a restarted application. Otherwise uses the directory
+    set on the context (which Spark makes unique per application). Raises
+    when neither is set, because a local temporary folder would not survive
+    executor loss.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir to a folder on shared storage"
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if configured:
+        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    raise RuntimeError(
+        "no checkpoint directory: set spark.checkpoint.dir to a folder on shared storage"
+    )
 
 
 def output_dir(spark: SparkSession) -> str:

@@ -31,14 +31,14 @@ def random_dag(seed, nodes=40, edges=90):
     return sorted(out)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_numbering_matches_row_number_with_a_hot_group(spark, seed):
+@pytest.mark.parametrize("seed,bound", [(1, 0), (2, 0), (1, 10_000)])
+def test_numbering_matches_row_number_with_a_hot_group(spark, seed, bound):
     rng = random.Random(seed)
     data = [("hot" if rng.random() < 0.4 else f"g{rng.randint(0, 30)}", rng.randint(0, 50), rng.choice(["a", "b", None]))
             for _ in range(3000)]
     df = spark.createDataFrame(data, "g string, x int, y string").repartition(7)
     order = [F.col("x").asc_nulls_last(), F.col("y").asc_nulls_last()]
-    ours = number_within_groups(df, ["g"], order).select("g", "x", "y", "n")
+    ours = number_within_groups(df, ["g"], order, max_group_rows=bound).select("g", "x", "y", "n")
     window = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sort_rows(tuple(r) for r in ours.collect()) == sort_rows(tuple(r) for r in window.collect())
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arborist.operators import curation, names, quality, reachability, tree
+from arborist.operators import curation, names, quality, reachability, suggest, tree
 from arborist.operators.graft import graft_terms
 from arborist.operators.graph import (
     DEFAULT_MAX_DEPTH,
@@ -37,6 +37,8 @@ CATEGORY_NAME_KIND = "HT"
 SUBTREE_ROOT = "C04"
 # Word searched in curated rationales.
 RATIONALE_WORD = "note"
+# Folds used to cross-fit suggestions learned from the mapping edges themselves.
+SUGGESTION_FOLDS = 5
 
 
 # Tree shape from paths.
@@ -336,3 +338,87 @@ def walk_cycle_check_job(spark: SparkSession, folder: str) -> DataFrame:
 def mapping_components_job(spark: SparkSession, folder: str) -> DataFrame:
     """Connected components of the supplemental mapping graph."""
     return reachability.mapping_components(read_table(spark, folder, "relations"))
+
+
+# Suggestions learned from existing placements.
+
+
+def curated_parent_suggestion_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggest a parent heading for every curated term from its name and rationale.
+
+    The votes are learned from the headings' own names and from the names of
+    supplemental concepts placed under headings by mapping edges; curated rows
+    are not used for training, so every suggestion is out of sample.
+    ``agrees`` tells whether the suggestion equals a parent code the curator
+    declared for that term.
+    """
+    t = load_vocabulary(spark, folder)
+    headings = (
+        t.atoms.where((F.col("sab") == THESAURUS) & (F.col("tty") == "MH") & F.col("code").isNotNull())
+        .select("cui", F.col("code").alias("label"))
+        .distinct()
+    )
+    own_names = t.atoms.where((F.col("sab") == THESAURUS) & F.col("str").isNotNull()).select(
+        "cui", F.col("str").alias("text")
+    )
+    by_name = own_names.join(headings, "cui", "inner").select("text", "label")
+    supplements = t.atoms.where(
+        (F.col("sab") == THESAURUS) & (F.col("tty") == "NM") & F.col("str").isNotNull()
+    ).select(F.col("cui").alias("cui1"), F.col("str").alias("text"))
+    edges = mapping_pairs(t.relations)
+    by_mapping = (
+        edges.join(supplements, "cui1", "inner")
+        .join(headings.withColumnRenamed("cui", "cui2"), "cui2", "inner")
+        .select("text", "label")
+    )
+    examples = by_name.unionByName(by_mapping).withColumn("fold", F.lit(suggest.NO_FOLD))
+    curated = t.extensions.where(F.col("childdui").isNotNull())
+    queries = curated.select(
+        F.col("childdui").alias("id"),
+        F.concat_ws(" ", "suppterm", "rationale").alias("text"),
+        F.lit(0).alias("fold"),
+    )
+    suggested = suggest.suggest_labels(queries, suggest.word_votes(examples))
+    declared = curated.select(F.col("childdui").alias("id"), F.col("parentdui").alias("label")).distinct()
+    agrees = declared.withColumn("agrees", F.lit(True))
+    return suggested.join(agrees, ["id", "label"], "left").select(
+        F.col("id").alias("childdui"),
+        F.col("label").alias("suggested_parent"),
+        "score",
+        F.coalesce("agrees", F.lit(False)).alias("agrees"),
+    )
+
+
+def mapping_pairs(relations: DataFrame) -> DataFrame:
+    """Distinct ``(cui1, cui2)`` of supplemental mapping edges with both ends."""
+    return quality.mapping_rows(relations).select("cui1", "cui2").distinct()
+
+
+def supplemental_heading_suggestion_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggest the heading each supplemental concept should be mapped from.
+
+    Votes are learned from the names of supplemental concepts and the
+    headings their mapping edges point to, cross-fitted over
+    ``SUGGESTION_FOLDS`` folds of the concepts: a concept is scored by votes
+    learned without its own edges. ``already_mapped`` tells whether the
+    suggested heading is one it is mapped from today.
+    """
+    t = load_vocabulary(spark, folder)
+    names_of = t.atoms.where(
+        (F.col("sab") == THESAURUS) & (F.col("tty") == "NM") & F.col("str").isNotNull()
+    ).select(F.col("cui").alias("cui1"), F.col("str").alias("text"))
+    edges = mapping_pairs(t.relations)
+    examples = edges.join(names_of, "cui1", "inner").select(
+        "text", F.col("cui2").alias("label"), suggest.fold_of("cui1", SUGGESTION_FOLDS).alias("fold")
+    )
+    queries = names_of.select(
+        F.col("cui1").alias("id"), "text", suggest.fold_of("cui1", SUGGESTION_FOLDS).alias("fold")
+    )
+    suggested = suggest.suggest_labels(queries, suggest.word_votes(examples, SUGGESTION_FOLDS))
+    mapped = edges.select(F.col("cui1").alias("id"), F.col("cui2").alias("label"), F.lit(True).alias("hit"))
+    return suggested.join(mapped, ["id", "label"], "left").select(
+        F.col("id").alias("cui"),
+        F.col("label").alias("suggested_heading"),
+        "score",
+        F.coalesce("hit", F.lit(False)).alias("already_mapped"),
+    )

@@ -137,17 +137,59 @@ def walk_cycle_check(relations: DataFrame, sab: str = THESAURUS, kinds=STEP_KIND
     return reach.where(F.col("src") == F.col("dst")).select(F.col("src").alias("cui")).distinct()
 
 
+def _smallest_lower_neighbour(edges: DataFrame) -> DataFrame:
+    """``node, m``: the smallest neighbour below each node that has one.
+
+    Edges are stored once as ``hi > lo``, so a node's smaller neighbours are
+    the ``lo`` of its rows as ``hi``; the minimum is combined on the map side.
+    """
+    return edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest id of the node's neighbourhood.
+
+    Edge ``(hi, lo)`` becomes ``(hi, m(lo))`` where ``m(lo)`` is the smallest
+    neighbour of ``lo`` (``lo`` itself when it has none below it).
+    """
+    m = _smallest_lower_neighbour(edges).withColumnRenamed("node", "lo")
+    return (
+        edges.join(m, "lo", "left")
+        .select("hi", F.coalesce("m", "lo").alias("lo"), F.col("m").isNotNull().alias("moved"))
+        .groupBy("hi", "lo")
+        .agg(F.max("moved").alias("moved"))
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and all its smaller neighbours to the smallest of them.
+
+    For each node ``hi`` with smallest lower neighbour ``m``: ``(hi, m)``, and
+    ``(lo, m)`` for every other lower neighbour ``lo``.
+    """
+    m = _smallest_lower_neighbour(edges).withColumnRenamed("node", "hi")
+    joined = edges.join(m, "hi", "inner")
+    relinked = joined.where(F.col("lo") != F.col("m")).select(
+        F.col("lo").alias("hi"), F.col("m").alias("lo"), F.lit(True).alias("moved")
+    )
+    kept = joined.select("hi", F.col("m").alias("lo"), F.lit(False).alias("moved"))
+    return relinked.unionByName(kept).groupBy("hi", "lo").agg(F.max("moved").alias("moved"))
+
+
 def mapping_components(relations: DataFrame) -> DataFrame:
     """Connected components of the undirected supplemental mapping graph.
 
-    Min-label propagation with pointer jumping: every concept starts with the
-    smallest id among itself and its neighbours; each round it takes the
-    smallest label offered by a neighbour and then the label of its label,
-    until no label changes. Labels are always ids from the same component,
-    and at the fixed point every concept holds its component's smallest id.
-    Jumping lets labels travel along long chains in few rounds. Offers are
-    combined per concept on the map side, so a heading with a great many
-    mapped concepts sends one row per task. Returns ``cui, component, size``.
+    Alternates the large-star and small-star steps of Kiveris et al.
+    ("Connected Components in MapReduce and Beyond", SoCC 2014) until neither
+    moves an edge. Each undirected edge is stored once as ``hi > lo``; both
+    steps only re-point edges to smaller ids of the same component, so the
+    edge count never grows, and the fixed point is a set of stars whose
+    centre is each component's smallest id. The number of rounds grows with
+    the logarithm of the component size, not with its diameter. Every step is
+    one map-side combined minimum per node and one equi-join on the node, so
+    a heading with a great many mapped concepts is never gathered into one
+    task (adaptive execution splits the skewed join side). Each step is
+    written to the checkpoint directory. Returns ``cui, component, size``.
     """
     spark = relations.sparkSession
     rounds = _Rounds(spark, "components")
@@ -156,38 +198,19 @@ def mapping_components(relations: DataFrame) -> DataFrame:
         & F.col("cui1").isNotNull()
         & F.col("cui2").isNotNull()
         & (F.col("cui1") != F.col("cui2"))
-    ).select("cui1", "cui2")
-    undirected = pairs.select(F.col("cui1").alias("src"), F.col("cui2").alias("dst")).unionByName(
-        pairs.select(F.col("cui2").alias("src"), F.col("cui1").alias("dst"))
-    ).distinct()
-    edges, _ = rounds.store(undirected)
-    labels, _ = rounds.store(
-        edges.groupBy(F.col("src").alias("cui")).agg(F.min("dst").alias("nbr")).select(
-            "cui", F.least("cui", "nbr").alias("label")
-        )
+    )
+    edges, _ = rounds.store(
+        pairs.select(F.greatest("cui1", "cui2").alias("hi"), F.least("cui1", "cui2").alias("lo")).distinct()
     )
     while True:
-        offers = (
-            edges.join(labels.select(F.col("cui").alias("src"), "label"), "src", "inner")
-            .groupBy(F.col("dst").alias("cui"))
-            .agg(F.min("label").alias("offer"))
-        )
-        propagated = labels.join(offers, "cui", "left").select(
-            "cui",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-        )
-        of_label = labels.select(F.col("cui").alias("label"), F.col("label").alias("next"))
-        jumped = propagated.join(of_label, "label", "left").select(
-            "cui",
-            F.least("label", F.coalesce("next", "label")).alias("label"),
-            "old",
-        )
-        stored, _ = rounds.store(jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old"))
-        labels = stored.select("cui", "label")
-        if stored.where(F.col("changed")).limit(1).count() == 0:
+        large, _ = rounds.store(_large_star(edges))
+        small, _ = rounds.store(_small_star(large.select("hi", "lo")))
+        edges = small.select("hi", "lo")
+        moved = large.where("moved").limit(1).unionByName(small.where("moved").limit(1))
+        if moved.limit(1).count() == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label", "inner").select(
-        "cui", F.col("label").alias("component"), "size"
-    )
+    leaves = edges.select(F.col("hi").alias("cui"), F.col("lo").alias("component"))
+    centres = edges.select(F.col("lo").alias("cui"), F.col("lo").alias("component")).distinct()
+    labels = leaves.unionByName(centres)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component", "inner").select("cui", "component", "size")

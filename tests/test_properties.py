@@ -135,6 +135,19 @@ def test_components_match_union_find(spark):
     assert got == expected
 
 
+def test_components_of_long_chain_and_cycle(spark):
+    rng = random.Random(11)
+    ids = [f"C{n:04d}" for n in rng.sample(range(1000), 60)]
+    chain, ring = ids[:45], ids[45:]
+    pairs = list(zip(chain, chain[1:])) + list(zip(ring, ring[1:] + ring[:1]))
+    pairs += pairs[:5] + [(b, a) for a, b in pairs[5:10]]  # repeated and reversed rows
+    rows = [(i, a, b, "MSH", "RB", "mapped_from" if i % 2 else "mapped_to") for i, (a, b) in enumerate(pairs)]
+    rows += [(900, ids[0], None, "MSH", "RB", "mapped_from"), (901, ids[1], "C9999", "MSH", "RB", "other")]
+    got = {r.cui: (r.component, r.size) for r in reachability.mapping_components(spark.createDataFrame(rows, RELATIONS_SCHEMA)).collect()}
+    expected = {c: (min(chain), len(chain)) for c in chain} | {c: (min(ring), len(ring)) for c in ring}
+    assert got == expected
+
+
 def curated_rows(spark, rows):
     return spark.createDataFrame(rows, EXTENSIONS_SCHEMA)
 

@@ -58,30 +58,57 @@ def directed_edges(relations: DataFrame, kinds, sab: str = THESAURUS) -> DataFra
     )
 
 
-def _shortest_reach(edges: DataFrame, rounds: _Rounds, stop_on_cycle: bool) -> DataFrame:
-    """All ``(src, dst, steps)`` with a path from src to dst, breadth first.
+def _reach(edges: DataFrame, rounds: _Rounds) -> DataFrame:
+    """All ``(src, dst)`` with a path from src to dst, breadth first.
 
     Round k+1 extends the pairs first found in round k by one edge and keeps
-    only pairs never seen before, so each pair carries its shortest length
-    and the loop ends once no new pair appears. With ``stop_on_cycle`` a pair
-    ``(c, c)`` raises :class:`CycleError`.
+    only pairs never seen before, so the loop ends once no new pair appears,
+    cycles included.
+    """
+    stored_edges, _ = rounds.store(edges)
+    frontier, path = rounds.store(stored_edges)
+    schema = frontier.schema
+    paths = [path]
+    while True:
+        seen = rounds.read(paths, schema)
+        extended = (
+            frontier.select("src", F.col("dst").alias("mid"))
+            .join(stored_edges.select(F.col("src").alias("mid"), "dst"), "mid", "inner")
+            .select("src", "dst")
+            .distinct()
+            .join(seen, ["src", "dst"], "left_anti")
+        )
+        frontier, path = rounds.store(extended)
+        if frontier.limit(1).count() == 0:
+            break
+        paths.append(path)
+    return rounds.read(paths, schema)
+
+
+def _acyclic_shortest_reach(edges: DataFrame, rounds: _Rounds) -> DataFrame:
+    """All ``(src, dst, steps)`` of an acyclic graph with the fewest steps.
+
+    Round k holds the distinct pairs joined by a path of exactly k edges; in
+    an acyclic graph the rounds end after the longest path, so no round needs
+    to be checked against the pairs already found. The shortest length is one
+    minimum per pair at the end, combined on the map side. A pair ``(c, c)``
+    means a cycle, which would never end the rounds: it raises
+    :class:`CycleError` in the round that finds it.
     """
     stored_edges, _ = rounds.store(edges)
     frontier, path = rounds.store(stored_edges.withColumn("steps", F.lit(1)))
     schema = frontier.schema
     paths = [path]
     steps = 1
-    loops = frontier.where(F.col("src") == F.col("dst")).limit(1).count() if stop_on_cycle else 0
+    loops = frontier.where(F.col("src") == F.col("dst")).limit(1).count()
     while True:
         if loops:
             raise CycleError("the edges contain a cycle")
-        seen = rounds.read(paths, schema).select("src", "dst")
         extended = (
             frontier.select("src", F.col("dst").alias("mid"))
             .join(stored_edges.select(F.col("src").alias("mid"), "dst"), "mid", "inner")
             .select("src", "dst")
             .distinct()
-            .join(seen, ["src", "dst"], "left_anti")
             .withColumn("steps", F.lit(steps + 1))
         )
         frontier, path = rounds.store(extended)
@@ -90,10 +117,9 @@ def _shortest_reach(edges: DataFrame, rounds: _Rounds, stop_on_cycle: bool) -> D
         ).first()
         if size == 0:
             break
-        loops = loops if stop_on_cycle else 0
         paths.append(path)
         steps += 1
-    return rounds.read(paths, schema)
+    return rounds.read(paths, schema).groupBy("src", "dst").agg(F.min("steps").alias("steps"))
 
 
 def parent_edge_closure(relations: DataFrame, sab: str = THESAURUS) -> DataFrame:
@@ -102,7 +128,7 @@ def parent_edge_closure(relations: DataFrame, sab: str = THESAURUS) -> DataFrame
     Raises :class:`CycleError` when the parent edges contain a cycle.
     """
     rounds = _Rounds(relations.sparkSession, "closure")
-    reach = _shortest_reach(directed_edges(relations, ("PAR",), sab), rounds, stop_on_cycle=True)
+    reach = _acyclic_shortest_reach(directed_edges(relations, ("PAR",), sab), rounds)
     return reach.select(
         F.col("src").alias("cui"), F.col("dst").alias("ancestor_cui"), F.col("steps").cast("int")
     )
@@ -133,7 +159,7 @@ def walk_cycle_check(relations: DataFrame, sab: str = THESAURUS, kinds=STEP_KIND
         size = new_size
     if size == 0:
         return spark.createDataFrame([], "cui string")
-    reach = _shortest_reach(edges, rounds, stop_on_cycle=False)
+    reach = _reach(edges, rounds)
     return reach.where(F.col("src") == F.col("dst")).select(F.col("src").alias("cui")).distinct()
 
 

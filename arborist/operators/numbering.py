@@ -20,10 +20,12 @@ while spreading large groups over many tasks:
 Rows that tie on every ordering key get consecutive numbers in some order;
 such rows are interchangeable wherever the library numbers them.
 
-The size of the largest group is measured first (one aggregation, combined on
-the map side). When no group exceeds ``max_group_rows``, a plain
-``row_number`` window is used: each group then fits one task by that bound,
-and the job avoids the range sampling and the checkpoint write.
+The input is written once to the checkpoint directory, so the joins that
+produce it run once even though it is read twice. The size of the largest
+group is then measured on the stored copy (one aggregation, combined on the
+map side). When no group exceeds ``max_group_rows``, a plain ``row_number``
+window is used: each group then fits one task by that bound, and the job
+avoids the range sampling.
 """
 
 from __future__ import annotations
@@ -54,18 +56,26 @@ def number_within_groups(
     NULL group values form their own group. Returns the input columns plus
     ``out_col`` (an int).
     """
-    largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    stored = _store(df, "numbering-input")
+    largest = stored.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
     if largest <= max_group_rows:
         window = Window.partitionBy(*group_cols).orderBy(*order_cols)
-        return df.withColumn(out_col, F.row_number().over(window).cast("int"))
-    return _number_spread(df, group_cols, order_cols, out_col)
+        return stored.withColumn(out_col, F.row_number().over(window).cast("int"))
+    return _number_spread(stored, group_cols, order_cols, out_col)
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` under the checkpoint directory and return the stored copy."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _number_spread(
     df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], out_col: str
 ) -> DataFrame:
     """Numbering for groups too large for one task (steps 1-5 above)."""
-    spark = df.sparkSession
     columns = df.columns
     keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order_cols)
     tagged = (
@@ -73,11 +83,8 @@ def _number_spread(
         .sortWithinPartitions(*keys)
         .withColumn("_row_tag", F.monotonically_increasing_id())
     )
-    path = f"{checkpoint_dir(spark).rstrip('/')}/numbering/{uuid.uuid4().hex}"
-    tagged.write.parquet(path)
     stored = (
-        spark.read.schema(tagged.schema)
-        .parquet(path)
+        _store(tagged, "numbering")
         .withColumn("_part", F.shiftrightunsigned("_row_tag", _POS_BITS))
         .withColumn("_pos", F.col("_row_tag").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
     )

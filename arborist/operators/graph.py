@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from arborist.operators.sizing import broadcast_if_small
 from arborist.operators.terms import THESAURUS
 from arborist.session import checkpoint_dir, input_fingerprint
 
@@ -321,8 +322,11 @@ def label_edges(edges: DataFrame, lookup: DataFrame) -> DataFrame:
 
     Each end is left-joined on ``cui``, so an end with several lookup rows
     multiplies the edge and an end with none gets NULL labels. Returns distinct
-    rows, unsorted.
+    rows, unsorted. The lookup is broadcast when its count is within
+    :data:`~arborist.operators.sizing.LABEL_BROADCAST_ROWS`, so the walk's
+    edges are not shuffled for labelling.
     """
+    lookup = broadcast_if_small(lookup.select("cui", "dui", "term", "treenum"))
     child = lookup.select(
         F.col("cui").alias("child_cui"),
         F.col("dui").alias("child_dui"),

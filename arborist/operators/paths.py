@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arborist.functions.paths import path_prefix, prefix_depths
+from arborist.operators.sizing import broadcast_if_small
 
 
 def expand_paths(
@@ -43,6 +44,10 @@ def ancestor_closure(nodes: DataFrame, descriptors: DataFrame, carry: tuple[str,
     descriptor row at that prefix, or one row with NULL labels when no heading
     sits there. One-segment nodes have no rows. No deduplication. Node columns
     named in ``carry`` are passed through after the closure columns.
+
+    The headings are broadcast when their count is within
+    :data:`~arborist.operators.sizing.LABEL_BROADCAST_ROWS`, so the expanded
+    prefixes (nodes times depth, the largest table here) are never shuffled.
     """
     targets = nodes.select(
         F.col("dui").alias("target_dui"),
@@ -52,10 +57,12 @@ def ancestor_closure(nodes: DataFrame, descriptors: DataFrame, carry: tuple[str,
         *carry,
     )
     prefixes = expand_paths(targets, "target_treenum", proper=True).drop("depth")
-    labels = descriptors.select(
-        F.col("treenum").alias("parent_treenum"),
-        F.col("dui").alias("parent_dui"),
-        F.col("term").alias("parent_term"),
+    labels = broadcast_if_small(
+        descriptors.select(
+            F.col("treenum").alias("parent_treenum"),
+            F.col("dui").alias("parent_dui"),
+            F.col("term").alias("parent_term"),
+        )
     )
     return prefixes.join(labels, "parent_treenum", "left").select(
         "target_dui",

@@ -27,7 +27,7 @@ from arborist.plans.hierarchy import (
 )
 from arborist.plans.jobs import snapshot_walk_state, publish, table_folder
 from arborist.session import input_fingerprint, new_run_id
-from arborist.sources.tables import TABLE_NAMES, load_vocabulary, read_table
+from arborist.sources.tables import TABLE_NAMES, file_versions, load_vocabulary, read_table
 
 # Concept with the most incoming relations in the bundled vocabulary; the upward walk starts there.
 HOT_CONCEPT_SEED = "C0000301"
@@ -321,7 +321,7 @@ def multi_seed_walk_job(spark: SparkSession, folder: str, max_depth: int = DEFAU
         .select(F.col("cui").alias("seed"))
         .distinct()
     )
-    state = snapshot_walk_state(spark, t.relations, "multi-seed", max_depth, t.atoms.inputFiles())
+    state = snapshot_walk_state(spark, t.relations, "multi-seed", max_depth, file_versions(spark, t.atoms))
     return multi_seed_walk(t.relations, seeds, max_depth, state).distinct()
 
 

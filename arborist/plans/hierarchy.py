@@ -35,6 +35,8 @@ from arborist.operators.terms import (
     supplemental_terms,
     thesaurus_positions,
 )
+from arborist.session import checkpoint_path
+from arborist.sources.sinks import write_and_read
 from arborist.sources.tables import EXTENSION_COLUMNS, VocabularyTables
 
 # Seed of the descendant walk over the bundled vocabulary: the category heading of diseases.
@@ -72,8 +74,15 @@ def closure_nodes(
 def build_closure(
     tables: VocabularyTables, prefixes=WIDE_SCOPE, custom_tag: str = CUSTOM_TAG
 ) -> DataFrame:
-    """Every proper ancestor path of every node, labelled with the headings there."""
-    descriptors = closure_descriptors(tables, prefixes)
+    """Every proper ancestor path of every node, labelled with the headings there.
+
+    The headings feed both the grafting and the labels, so they are written
+    once to the checkpoint directory and both read the stored copy.
+    """
+    spark = tables.atoms.sparkSession
+    descriptors = write_and_read(
+        closure_descriptors(tables, prefixes), checkpoint_path(spark, "descriptors")
+    )
     grafted = graft_terms(descriptors, closure_waiting_terms(tables, prefixes, custom_tag))
     return ancestor_closure(hierarchy_nodes(descriptors, grafted), descriptors)
 

@@ -42,7 +42,7 @@ from arborist.plans.hierarchy import (
 )
 from arborist.session import new_run_id, output_dir
 from arborist.sources.sinks import write_and_read
-from arborist.sources.tables import load_vocabulary
+from arborist.sources.tables import file_versions, load_vocabulary
 
 
 def table_folder(spark: SparkSession, table: str, run_id: str | None = None) -> str:
@@ -133,7 +133,8 @@ def path_levels_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_walk_state(spark: SparkSession, relations: DataFrame, name: str, *params: object) -> str:
-    return walk_state_dir(spark, name, *params, relations.inputFiles())
+    """State folder of a walk over this exact version of ``relations`` with ``params``."""
+    return walk_state_dir(spark, name, *params, file_versions(spark, relations))
 
 
 def walk_descendants_job(

@@ -64,6 +64,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def checkpoint_path(spark: SparkSession, name: str) -> str:
+    """A new, unused folder for intermediate data under the checkpoint directory."""
+    return f"{checkpoint_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
 def output_dir(spark: SparkSession) -> str:
     """Root folder for written result tables."""
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)

@@ -57,6 +57,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def file_versions(spark: SparkSession, df: DataFrame) -> list[str]:
+    """``path|modified|size`` of every file behind ``df``.
+
+    Identifies the exact data read, so state kept for one version of a table
+    is not reused after the table is rewritten at the same path. The listing
+    uses the ``binaryFile`` source without its ``content`` column, so no file
+    is read; one small row per file reaches the driver.
+    """
+    files = df.inputFiles()
+    if not files:
+        return []
+    listing = (
+        spark.read.format("binaryFile")
+        .load(*files)
+        .select("path", "modificationTime", "length")
+        .collect()
+    )
+    return sorted(f"{r.path}|{r.modificationTime.isoformat()}|{r.length}" for r in listing)
+
+
 @dataclass(frozen=True)
 class VocabularyTables:
     """The four inputs of the hierarchy jobs, read from one snapshot."""

@@ -139,11 +139,16 @@ def daily_counts(landed: DataFrame) -> DataFrame:
 
 
 def _stream_folders(spark: SparkSession, name: str, source_files) -> tuple[str, str]:
-    key = input_fingerprint(name, source_files)
-    return (
-        f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{key}",
-        f"{output_dir(spark)}/{name}/{key}",
-    )
+    """Checkpoint and sink folders of one stream over one input.
+
+    A checkpoint records which files were already committed to one sink, so
+    it is keyed by the sink's location as well as by the input: a rerun that
+    writes to the same sink resumes, and one that writes elsewhere starts
+    afresh instead of skipping files its own sink never received.
+    """
+    sinks = f"{output_dir(spark)}/{name}/{input_fingerprint(name, source_files)}"
+    key = input_fingerprint(name, source_files, sinks)
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{key}", sinks
 
 
 def curated_terms_stream_job(spark: SparkSession, folder: str) -> DataFrame:

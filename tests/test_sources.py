@@ -60,3 +60,41 @@ def test_stream_restart_neither_loses_nor_repeats_rows(spark, scratch):
     assert sort_rows(tuple(r) for r in result.collect()) == sort_rows(tuple(r) for r in expected.collect())
     problems = {r.childdui: r.problem for r in result.collect()}
     assert problems == {"E1": None, "E2": "missing_name", "E3": "unknown_parent", "E4": "missing_parent"}
+
+
+def test_stream_job_into_a_new_output_folder_lands_every_row(spark, data_root, scratch):
+    from arborist.session import OUTPUT_DIR_KEY
+    from arborist.streaming.curated import curated_daily_intake_job
+
+    folder = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get(OUTPUT_DIR_KEY)
+    totals = []
+    try:
+        for name in ("first", "second"):
+            spark.conf.set(OUTPUT_DIR_KEY, os.path.join(scratch, "stream-outputs", name))
+            totals.append(curated_daily_intake_job(spark, folder).agg({"row_count": "sum"}).first()[0])
+    finally:
+        spark.conf.set(OUTPUT_DIR_KEY, before)
+    assert totals[0] == totals[1] and totals[0] > 0
+
+
+def test_walk_state_changes_when_a_table_is_rewritten_in_place(spark, data_root, scratch):
+    import shutil
+    import time
+
+    from arborist.plans.jobs import snapshot_walk_state
+    from arborist.sources.tables import read_table
+
+    snap = os.path.join(scratch, "rewritten-snapshot")
+    os.makedirs(snap)
+    target = os.path.join(snap, "relations.parquet")
+    shutil.copy(os.path.join(data_root, "sf0.001", "relations.parquet"), target)
+
+    def state():
+        return snapshot_walk_state(spark, read_table(spark, snap, "relations"), "descendants", "C0000102", 5)
+
+    first = state()
+    assert state() == first
+    time.sleep(1.1)
+    shutil.copy(os.path.join(data_root, "sf0.01", "relations.parquet"), target)
+    assert state() != first

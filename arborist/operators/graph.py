@@ -191,6 +191,7 @@ def walk_descendants(
 ) -> DataFrame:
     """Walk ``PAR``/``RB`` edges downward from ``seed``; ``parent_cui, child_cui, level``.
 
+    Level 1 has every ``PAR`` edge of the seed, also one whose parent is NULL.
     A seed without a ``PAR`` edge gives an empty result with this schema.
     Pass the same ``state_dir`` to resume an interrupted run.
     """
@@ -203,8 +204,7 @@ def walk_descendants(
 
     def first() -> DataFrame:
         return (
-            seed_edges.where(F.col("cui2").isNotNull())
-            .select(F.col("cui2").alias("parent_cui"), F.lit(seed).alias("child_cui"))
+            seed_edges.select(F.col("cui2").alias("parent_cui"), F.lit(seed).alias("child_cui"))
             .distinct()
             .select("parent_cui", "child_cui", F.lit(1).cast("int").alias("level"))
         )
@@ -292,7 +292,6 @@ def multi_seed_walk(
             (F.col("sab") == sab)
             & (F.col("rel") == PARENT)
             & F.col("cui1").isNotNull()
-            & F.col("cui2").isNotNull()
         ).select("cui1", "cui2")
         return (
             own.join(seed_set, "cui1", "left_semi")

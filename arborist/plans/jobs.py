@@ -42,7 +42,7 @@ from arborist.plans.hierarchy import (
 )
 from arborist.session import new_run_id, output_dir
 from arborist.sources.sinks import write_and_read
-from arborist.sources.tables import file_versions, load_vocabulary
+from arborist.sources.tables import file_versions, load_vocabulary, read_table
 
 
 def table_folder(spark: SparkSession, table: str, run_id: str | None = None) -> str:
@@ -144,7 +144,7 @@ def walk_descendants_job(
     max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
     """Edges reached by walking down from ``seed``, one row per edge and level."""
-    relations = load_vocabulary(spark, folder).relations
+    relations = read_table(spark, folder, "relations")
     state = snapshot_walk_state(spark, relations, "descendants", seed, max_depth)
     return walk_descendants(relations, seed, max_depth, state)
 

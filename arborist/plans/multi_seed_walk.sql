@@ -4,7 +4,7 @@ WITH RECURSIVE edges AS (
 ), seeds AS (SELECT DISTINCT cui AS seed FROM atoms WHERE sab = 'MSH' AND tty = 'HT'),
 walk(seed, parent_cui, child_cui, level) AS (
   SELECT DISTINCT r.cui1, r.cui2, r.cui1, 1 FROM relations r JOIN seeds s ON r.cui1 = s.seed
-  WHERE r.sab = 'MSH' AND r.rel = 'PAR' AND r.cui2 IS NOT NULL
+  WHERE r.sab = 'MSH' AND r.rel = 'PAR'
   UNION
   SELECT w.seed, e.cui2, e.cui1, w.level + 1 FROM walk w JOIN edges e ON e.cui2 = w.child_cui WHERE w.level <= 100
 )

@@ -70,7 +70,7 @@ def file_versions(spark: SparkSession, df: DataFrame) -> list[str]:
         return []
     listing = (
         spark.read.format("binaryFile")
-        .load(*files)
+        .load(files)
         .select("path", "modificationTime", "length")
         .collect()
     )

@@ -22,13 +22,13 @@ def test_csv_keeps_commas_quotes_and_line_breaks(spark, scratch):
     write(
         path,
         'CHILDDUI,SUPPTERM,PARENTDUI,PARENTTERM,RATIONALE\r\n'
-        'E000001,"Tumor, solid",D009371,Neoplasms,"Said ""broad"", on\r\ntwo lines"\r\n'
-        'E000002,NA,D065626,,Plain\r\n',
+        'E900417,"Sneeze, lunar",D800052,Odd sneezes,"Said ""broad"", on\r\ntwo lines"\r\n'
+        'E900418,NA,D800377,,Plain\r\n',
     )
     got = {r.childdui: r for r in read_extensions_csv(spark, path).collect()}
-    assert got["E000001"].suppterm == "Tumor, solid"
-    assert got["E000001"].rationale == 'Said "broad", on\ntwo lines'
-    assert got["E000002"].suppterm == "NA" and got["E000002"].parentterm is None
+    assert got["E900417"].suppterm == "Sneeze, lunar"
+    assert got["E900417"].rationale == 'Said "broad", on\ntwo lines'
+    assert got["E900418"].suppterm == "NA" and got["E900418"].parentterm is None
 
 
 def test_csv_columns_are_picked_by_name(spark, scratch):
@@ -88,7 +88,7 @@ def test_walk_state_changes_when_a_table_is_rewritten_in_place(spark, data_root,
     snap = os.path.join(scratch, "rewritten-snapshot")
     os.makedirs(snap)
     target = os.path.join(snap, "relations.parquet")
-    shutil.copy(os.path.join(data_root, "sf0.001", "relations.parquet"), target)
+    shutil.copyfile(os.path.join(data_root, "sf0.001", "relations.parquet"), target)
 
     def state():
         return snapshot_walk_state(spark, read_table(spark, snap, "relations"), "descendants", "C0000102", 5)
@@ -96,5 +96,21 @@ def test_walk_state_changes_when_a_table_is_rewritten_in_place(spark, data_root,
     first = state()
     assert state() == first
     time.sleep(1.1)
-    shutil.copy(os.path.join(data_root, "sf0.01", "relations.parquet"), target)
+    shutil.copyfile(os.path.join(data_root, "sf0.01", "relations.parquet"), target)
     assert state() != first
+
+
+def test_walk_over_a_table_of_several_files_keeps_a_missing_parent(spark, scratch):
+    from arborist.plans.jobs import walk_descendants_job
+
+    folder = os.path.join(scratch, "several-files")
+    rows = [
+        (1, "C0000102", None, "MSH", "PAR", None),
+        (2, "C2", "C0000102", "MSH", "PAR", None),
+        (3, "C3", "C2", "MSH", "RB", None),
+        (4, "C4", "C3", "SRC", "PAR", None),
+    ]
+    schema = "rel_id long, cui1 string, cui2 string, sab string, rel string, rela string"
+    spark.createDataFrame(rows, schema).repartition(4).write.parquet(f"{folder}/relations.parquet")
+    got = {tuple(r) for r in walk_descendants_job(spark, folder).collect()}
+    assert got == {(None, "C0000102", 1), ("C0000102", "C2", 2), ("C2", "C3", 3)}

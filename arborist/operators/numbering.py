@@ -19,13 +19,6 @@ while spreading large groups over many tasks:
 
 Rows that tie on every ordering key get consecutive numbers in some order;
 such rows are interchangeable wherever the library numbers them.
-
-The input is written once to the checkpoint directory, so the joins that
-produce it run once even though it is read twice. The size of the largest
-group is then measured on the stored copy (one aggregation, combined on the
-map side). When no group exceeds ``max_group_rows``, a plain ``row_number``
-window is used: each group then fits one task by that bound, and the job
-avoids the range sampling.
 """
 
 from __future__ import annotations
@@ -39,8 +32,6 @@ from pyspark.sql import functions as F
 from arborist.session import checkpoint_dir
 
 _POS_BITS = 33
-# Largest group numbered with a plain window; bigger groups are spread over partitions.
-MAX_WINDOW_GROUP_ROWS = 1_000_000
 
 
 def number_within_groups(
@@ -48,34 +39,13 @@ def number_within_groups(
     group_cols: Sequence[str],
     order_cols: Sequence[Column],
     out_col: str = "n",
-    max_group_rows: int = MAX_WINDOW_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``out_col`` = 1, 2, ... within each group of ``group_cols``, by ``order_cols``.
 
     ``order_cols`` are sort expressions (for example ``F.col("x").asc_nulls_last()``).
-    NULL group values form their own group. Returns the input columns plus
-    ``out_col`` (an int).
+    NULL group values form their own group; without ``group_cols`` all rows are
+    one group. Returns the input columns plus ``out_col`` (a long).
     """
-    stored = _store(df, "numbering-input")
-    largest = stored.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_group_rows:
-        window = Window.partitionBy(*group_cols).orderBy(*order_cols)
-        return stored.withColumn(out_col, F.row_number().over(window).cast("int"))
-    return _number_spread(stored, group_cols, order_cols, out_col)
-
-
-def _store(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` under the checkpoint directory and return the stored copy."""
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{folder}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def _number_spread(
-    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], out_col: str
-) -> DataFrame:
-    """Numbering for groups too large for one task (steps 1-5 above)."""
     columns = df.columns
     keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order_cols)
     tagged = (
@@ -101,7 +71,15 @@ def _number_spread(
     cond = [F.col("s._part") == F.col("o._part")] + [
         F.col(f"s.{c}").eqNullSafe(F.col(f"o.{c}")) for c in group_cols
     ]
-    number = (F.col("o._before") + F.col("s._pos") - F.col("o._first") + 1).cast("int")
+    number = (F.col("o._before") + F.col("s._pos") - F.col("o._first") + 1)
     return s.join(o, cond, "inner").select(
         *[F.col(f"s.{c}").alias(c) for c in columns], number.alias(out_col)
     )
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` under the checkpoint directory and return the stored copy."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -172,29 +172,27 @@ def _smallest_lower_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, m: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest id of the node's neighbourhood.
 
     Edge ``(hi, lo)`` becomes ``(hi, m(lo))`` where ``m(lo)`` is the smallest
     neighbour of ``lo`` (``lo`` itself when it has none below it).
     """
-    m = _smallest_lower_neighbour(edges).withColumnRenamed("node", "lo")
     return (
-        edges.join(m, "lo", "left")
+        edges.join(m.withColumnRenamed("node", "lo"), "lo", "left")
         .select("hi", F.coalesce("m", "lo").alias("lo"), F.col("m").isNotNull().alias("moved"))
         .groupBy("hi", "lo")
         .agg(F.max("moved").alias("moved"))
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, m: DataFrame) -> DataFrame:
     """Link a node and all its smaller neighbours to the smallest of them.
 
     For each node ``hi`` with smallest lower neighbour ``m``: ``(hi, m)``, and
     ``(lo, m)`` for every other lower neighbour ``lo``.
     """
-    m = _smallest_lower_neighbour(edges).withColumnRenamed("node", "hi")
-    joined = edges.join(m, "hi", "inner")
+    joined = edges.join(m.withColumnRenamed("node", "hi"), "hi", "inner")
     relinked = joined.where(F.col("lo") != F.col("m")).select(
         F.col("lo").alias("hi"), F.col("m").alias("lo"), F.lit(True).alias("moved")
     )
@@ -202,8 +200,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return relinked.unionByName(kept).groupBy("hi", "lo").agg(F.max("moved").alias("moved"))
 
 
-def mapping_components(relations: DataFrame) -> DataFrame:
-    """Connected components of the undirected supplemental mapping graph.
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """``node, component`` for the undirected edges in the two columns of ``pairs``.
 
     Alternates the large-star and small-star steps of Kiveris et al.
     ("Connected Components in MapReduce and Beyond", SoCC 2014) until neither
@@ -211,32 +209,42 @@ def mapping_components(relations: DataFrame) -> DataFrame:
     steps only re-point edges to smaller ids of the same component, so the
     edge count never grows, and the fixed point is a set of stars whose
     centre is each component's smallest id. The number of rounds grows with
-    the logarithm of the component size, not with its diameter. Every step is
-    one map-side combined minimum per node and one equi-join on the node, so
-    a heading with a great many mapped concepts is never gathered into one
-    task (adaptive execution splits the skewed join side). Each step is
-    written to the checkpoint directory. Returns ``cui, component, size``.
+    the logarithm of the component size, not with its diameter.
+
+    Every step is one map-side combined minimum per node and one equi-join on
+    the node. The minima are stored before the join: both inputs then come
+    straight from a shuffle, and adaptive execution can split a hub's edges.
+    NULL ends and self-edges are left out.
     """
-    spark = relations.sparkSession
-    rounds = _Rounds(spark, "components")
-    pairs = relations.where(
-        F.col("rela").isin(MAPPED_FROM, MAPPED_TO)
-        & F.col("cui1").isNotNull()
-        & F.col("cui2").isNotNull()
-        & (F.col("cui1") != F.col("cui2"))
-    )
+    rounds = _Rounds(pairs.sparkSession, "components")
+    a, b = (F.col(f"`{c}`") for c in pairs.columns[:2])
     edges, _ = rounds.store(
-        pairs.select(F.greatest("cui1", "cui2").alias("hi"), F.least("cui1", "cui2").alias("lo")).distinct()
+        pairs.where(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct()
     )
     while True:
-        large, _ = rounds.store(_large_star(edges))
-        small, _ = rounds.store(_small_star(large.select("hi", "lo")))
+        m, _ = rounds.store(_smallest_lower_neighbour(edges))
+        large, _ = rounds.store(_large_star(edges, m))
+        edges = large.select("hi", "lo")
+        m, _ = rounds.store(_smallest_lower_neighbour(edges))
+        small, _ = rounds.store(_small_star(edges, m))
         edges = small.select("hi", "lo")
         moved = large.where("moved").limit(1).unionByName(small.where("moved").limit(1))
         if moved.limit(1).count() == 0:
             break
-    leaves = edges.select(F.col("hi").alias("cui"), F.col("lo").alias("component"))
-    centres = edges.select(F.col("lo").alias("cui"), F.col("lo").alias("component")).distinct()
-    labels = leaves.unionByName(centres)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component", "inner").select("cui", "component", "size")
+    leaves = edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    centres = edges.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    return rounds.store(leaves.unionByName(centres))[0]
+
+
+def mapping_components(relations: DataFrame) -> DataFrame:
+    """Connected components of the undirected supplemental mapping graph.
+
+    Returns ``cui, component, size``. The sizes are stored before they meet the
+    members, so the largest component can be split over tasks.
+    """
+    labels = connected_components(
+        relations.where(F.col("rela").isin(MAPPED_FROM, MAPPED_TO)).select("cui1", "cui2")
+    )
+    rounds = _Rounds(relations.sparkSession, "component-sizes")
+    sizes, _ = rounds.store(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
+    return labels.join(sizes, "component", "inner").select(F.col("node").alias("cui"), "component", "size")

@@ -67,6 +67,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = window_hashes(word_hashes(data), WINDOW)
             reach = np.zeros(len(found) + PERIOD + ANCHOR, np.int32)
             anchors = np.array(anchors)
+            anchors = anchors[anchors < len(found) + PERIOD - 1]
             np.add.at(reach, np.maximum(anchors - (PERIOD - 1), 0), 1)
             np.add.at(reach, anchors + 1, -1)
             at = np.flatnonzero(np.cumsum(reach)[: len(found)] > 0)
@@ -85,9 +86,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """The row key and ``starts``: word numbers where a window begins that an earlier document has."""
     window = "_id long, _h long, at int, hash long"
     texts = keyed(docs, F.col("text"))
-    anchors = stored(texts.mapInArrow(_anchors, window), "passage-anchors")
-    hints = _with_earlier(anchors, "shared-anchors").groupBy(*KEY).agg(F.collect_set("at").alias("anchors"))
-    around = texts.join(hints, KEY).select(*KEY, "text", "anchors")
+    # Hashing the anchors twice is cheaper than keeping them. As hints they need no content hash.
+    anchors = texts.mapInArrow(_anchors, window).select("_id", "at", "hash")
+    hints = _with_earlier(anchors, "shared-anchors").groupBy("_id").agg(F.collect_set("at").alias("anchors"))
+    around = texts.join(hints, "_id").select(*KEY, "text", "anchors")
     windows = stored(around.mapInArrow(_windows, window), "passage-windows")
     later = _with_earlier(windows, "shared-windows").where("_id > first")
     return later.groupBy(*KEY).agg(F.collect_set("at").alias("starts"))

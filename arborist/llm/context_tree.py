@@ -34,11 +34,11 @@ from arborist.llm.common import binary_values, stored
 from arborist.llm.hashing import word_hashes, word_spans
 
 DEPTH = 6
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 4_000_000
 # Texts of a block that are handled together.
 SLICE_BYTES = 1_000_000
 # Blocks whose lists one shard adds up, at most.
-SHARD_BLOCKS = 8
+SHARD_BLOCKS = 32
 MARK = 255
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -64,7 +64,7 @@ class Slice:
         data = gap + b"".join(text.translate(_LOWER) + gap for text in texts)
         stops = DEPTH + np.cumsum([len(text) + DEPTH for text in texts]) - DEPTH
         spans = word_spans(data)
-        self.words = word_hashes(data, spans)
+        self.words = word_hashes(data, spans) >> np.uint64(1)
         self.word_doc = np.searchsorted(stops, spans[0])
         codes = np.frombuffer(data, np.uint8).astype(np.uint64)
         marks = np.concatenate([np.arange(DEPTH), (stops[:, None] + np.arange(DEPTH)).ravel()])
@@ -95,12 +95,21 @@ def _add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     if not keys:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     every, count = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(every, kind="stable")
+    order = np.argsort(every)
     every = every[order]
     first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])) if len(every) else np.zeros(0, int)
     return every[first], np.add.reduceat(count[order], first) if len(first) else np.zeros(0, np.int64)
 
 
+def _count(keys: np.ndarray, learns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and how often each occurs in training texts; keys have 63 bits."""
+    marked = np.sort(keys << np.uint64(1) | learns.astype(np.uint64))
+    every = marked >> np.uint64(1)
+    first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])[: len(every)])
+    seen = np.concatenate([[0], np.cumsum(marked & np.uint64(1), dtype=np.int64)])
+    return every[first], np.diff(seen[np.append(first, len(every))])
+
+
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(shards)
 
@@ -117,7 +126,7 @@ def _list_block(shards: int):
             part = Slice(texts[first:after])
             learns = train[first:after]
             for kind, keys, doc in (("word", part.words, part.word_doc), ("gram", part.grams, part.gram_doc)):
-                found, counts = _add_up([keys], [learns[doc].astype(np.int64)])
+                found, counts = _count(keys, learns[doc])
                 parts[kind][0].append(found)
                 parts[kind][1].append(counts)
         rows = []
@@ -170,10 +179,8 @@ def _answer_words(table: pa.Table) -> pa.Table:
     keys, counts = _keys(table["keys"]), _counts(table["counts"])
     every, total = _add_up(keys, counts)
     rows = [("total", -1, b"", _pack(np.array([(total > 0).sum(), total.sum()])))]
-    for block, mine, own in zip(table["block"].to_pylist(), keys, counts):
-        found = total[np.searchsorted(every, mine)]
-        told = found != own  # a block knows its own counts
-        rows.append(("word", block, _pack_keys(mine[told]), _pack(found[told])))
+    for block, mine in zip(table["block"].to_pylist(), keys):
+        rows.append(("word", block, _pack_keys(mine), _pack(total[np.searchsorted(every, mine)])))
     return pa.table(dict(zip(("kind", "block", "keys", "values"), _columns(rows, "sIbb"))))
 
 
@@ -203,57 +210,59 @@ def _runs(keys: np.ndarray) -> np.ndarray:
 class Tree:
     """The contexts that end in one byte, from distinct keys and their counts.
 
-    Every depth has a sorted table of (context, next byte). Its rows that agree in
-    the context and the leading bits are neighbours and form one node, so only
-    nodes that occurred take memory. ``levels`` goes from the deepest contexts up:
-    the row in the next table above for each row, then for each of the eight
-    decisions the node of each row and the nodes' zeros, ones and share.
+    Every depth has a sorted table of (context, next byte), from the deepest up,
+    with the row that each row belongs to in the next table. Rows that agree in the
+    context and the leading bits are neighbours and form one node, so only nodes that
+    occurred take memory, and the eight decisions are computed one after the other.
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self.levels = []
-        below = None
-        for depth in range(DEPTH, 0, -1):
+        self.tables = []
+        for _ in range(DEPTH):
             shorter = (keys >> np.uint64(16)) << np.uint64(8) | (keys & np.uint64(255))
             above, to_above = np.unique(shorter, return_inverse=True)
-            decisions, weighted = [], []
-            for bit in range(8):
-                node = _runs(keys >> np.uint64(8 - bit))
-                is_one = (keys >> np.uint64(7 - bit)) & np.uint64(1) == 1
-                zeros = np.bincount(node, np.where(is_one, 0, counts))
-                ones = np.bincount(node, np.where(is_one, counts, 0))
-                own = estimate(zeros, ones)
-                if below is None:
-                    mixed, share = own, np.ones_like(own)
-                else:
-                    children = np.bincount(node[below[0][bit]], below[1][bit], len(own))
-                    mixed = np.logaddexp(own, children) - _LN2
-                    share = np.exp(own - _LN2 - mixed)
-                decisions.append((node, zeros, ones, share))
-                weighted.append(mixed)
-            firsts = [to_above[np.flatnonzero(np.diff(node, prepend=-1))] for node, *_ in decisions]
-            self.levels.append((to_above, decisions))
-            below = (firsts, weighted)
-            if depth > 1:
-                keys, counts = above, np.bincount(to_above, counts)
-        self.symbols, self.weighted = keys & np.uint64(255), weighted
+            self.tables.append((keys, counts, to_above))
+            keys, counts = above, np.bincount(to_above, counts)
+
+    def nodes(self, bit: int) -> tuple[list[tuple[np.ndarray, ...]], np.ndarray]:
+        """One decision: for each depth the node of each row and the nodes' zeros, ones and share.
+
+        Also returns the weighted log probabilities of the nodes at depth 1.
+        """
+        levels, weighted, parents = [], None, None
+        for keys, counts, to_above in self.tables:
+            node = _runs(keys >> np.uint64(8 - bit))
+            is_one = (keys >> np.uint64(7 - bit)) & np.uint64(1) == 1
+            zeros, ones = np.bincount(node, np.where(is_one, 0, counts)), np.bincount(node, np.where(is_one, counts, 0))
+            own = estimate(zeros, ones)
+            if weighted is None:
+                weighted, share = own, np.ones_like(own)
+            else:
+                weighted = np.logaddexp(own, np.bincount(node[parents], weighted, len(own))) - _LN2
+                share = np.exp(own - _LN2 - weighted)
+            levels.append((node, zeros, ones, share))
+            parents = to_above[np.flatnonzero(np.diff(node, prepend=-1))]
+        return levels, weighted
 
     def top(self) -> Iterator[tuple[np.ndarray, ...]]:
         """For each decision: the nodes at depth 1, their counts and weighted log probabilities."""
-        for bit, ((node, zeros, ones, _), weighted) in enumerate(zip(self.levels[-1][1], self.weighted)):
+        symbols = (self.tables[-1][0] & np.uint64(255)).astype(np.int64)
+        for bit in range(8):
+            levels, weighted = self.nodes(bit)
+            node, zeros, ones, _ = levels[-1]
             first = np.flatnonzero(np.diff(node, prepend=-1))
-            yield (1 << bit) | (self.symbols[first].astype(np.int64) >> (8 - bit)), zeros, ones, weighted
+            yield (1 << bit) | (symbols[first] >> (8 - bit)), zeros, ones, weighted
 
-    def log_probabilities(self, symbols: np.ndarray, root: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, root: np.ndarray) -> np.ndarray:
         """Log10 probability of each key's last byte; ``root`` has the zeros, ones and share without context."""
+        symbols = (self.tables[0][0] & np.uint64(255)).astype(np.int64)
         result = np.zeros(len(symbols))
         for bit in range(8):
             is_one = (symbols >> (7 - bit)) & 1 == 1
             chance = np.full(len(symbols), 0.5)
             row = np.arange(len(symbols))
-            for to_above, decisions in self.levels:
-                node, zeros, ones, share = decisions[bit]
-                chance = _mixed(node[row], zeros, ones, share, is_one, chance)
+            for (node, *values), (_, _, to_above) in zip(self.nodes(bit)[0], self.tables):
+                chance = _mixed(node[row], *values, is_one, chance)
                 row = to_above[row]
             result += np.log10(_mixed((1 << bit) | (symbols >> (8 - bit)), *root, is_one, chance))
         return result
@@ -315,6 +324,14 @@ def _lookup(answers: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], values[order]
 
 
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Places of ``wanted`` in the sorted ``keys``, looked up in order to stay within the cache."""
+    order = np.argsort(wanted)
+    places = np.empty(len(wanted), np.int64)
+    places[order] = np.searchsorted(keys, wanted[order])
+    return places
+
+
 def _score_block(distinct: float, total: float, train_documents: int):
     tokens = total + train_documents
     kinds = distinct + (train_documents > 0)
@@ -322,24 +339,18 @@ def _score_block(distinct: float, total: float, train_documents: int):
 
     def work(table: pa.Table, answers: pa.Table) -> pa.Table:
         texts = binary_values(table["text"].combine_chunks())
-        train = table["train"].to_numpy()
         word_keys, word_counts = _lookup(answers, "word")
         gram_keys, gram_chances = _lookup(answers, "gram")
-        parts = [(range(a, b), Slice(texts[a:b])) for a, b in _slices(texts)]
-        own_keys, own_counts = _add_up(
-            [p.words for _, p in parts], [train[r.start : r.stop][p.word_doc].astype(np.int64) for r, p in parts]
-        )
-        if len(word_keys):
-            own_counts[np.searchsorted(own_keys, word_keys)] = word_counts
         n_tokens, n_known, base_score, score = np.zeros((4, len(texts)))
-        for docs, part in parts:
-            counts = own_counts[np.searchsorted(own_keys, part.words)]
-            here, size = slice(docs.start, docs.stop), len(docs)
+        for first, after in _slices(texts):
+            part = Slice(texts[first:after])
+            counts = word_counts[_find(word_keys, part.words)]
+            here, size = slice(first, after), after - first
             n_tokens[here] = np.bincount(part.word_doc, minlength=size) + 1
             n_known[here] = np.bincount(part.word_doc, counts > 0, size) + (train_documents > 0)
             gains = np.bincount(part.word_doc, np.log10(counts + 1), size) + np.log10(train_documents + 1)
             base_score[here] = gains - n_tokens[here] * base
-            chances = gram_chances[np.searchsorted(gram_keys, part.grams)]
+            chances = gram_chances[_find(gram_keys, part.grams)]
             score[here] = np.bincount(part.gram_doc, chances, size)
         return pa.table({
             "doc_id": table["doc_id"], "held_out": pa.compute.invert(table["train"]),
@@ -387,9 +398,7 @@ def score_documents(docs: DataFrame, is_training: Column, block_bytes: int = BLO
     def chances(table: pa.Table) -> pa.Table:
         keys, tree = _sorted_tree(table)
         shard = _shard_of(keys, shards).astype(np.int32)
-        symbols = (keys & np.uint64(255)).astype(np.int64)
-        chance = tree.log_probabilities(symbols, root)
-        return pa.table({"shard": shard, "key": keys.view(np.int64), "chance": chance})
+        return pa.table({"shard": shard, "key": keys.view(np.int64), "chance": tree.log_probabilities(root)})
 
     model = stored(counts.groupBy(recent).applyInArrow(chances, "shard int, key long, chance double"), "byte-chances")
     gram_answers = grams.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(_answer_grams, _ANSWERS)

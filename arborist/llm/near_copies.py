@@ -51,9 +51,9 @@ _SLICES = 64
 _LOTS = 64
 
 
-def shingles(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of a text and how often each occurs."""
-    words = word_hashes(data)
+def shingles(data: bytes, words: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of a text and how often each occurs; ``words`` are its word hashes if known."""
+    words = word_hashes(data) if words is None else words
     return np.unique(window_hashes(words, min(SHINGLE_WORDS, max(1, len(words)))), return_counts=True)
 
 
@@ -107,21 +107,21 @@ def _gamma_quantiles() -> np.ndarray:
     return x
 
 
-_GAMMA = _gamma_quantiles()
-_LOG_GAMMA = np.log(_GAMMA)
-_UNIT = (np.arange(1 << 16) + 0.5) / (1 << 16)
+_GAMMA = _gamma_quantiles().astype(np.float32)
+_LOG_GAMMA = np.log(_gamma_quantiles()).astype(np.float32)
+_UNIT = np.float32(1 / (1 << 16))
 _LOW = np.uint64(0xFFFF)
 
 
 def sample(hashes: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
     """One value per sample; equal for two texts with the probability of their similarity."""
-    logs = np.log(weights)
+    logs = np.log(weights).astype(np.float32)
     drawn, steps = np.empty(samples, np.uint64), np.empty(samples, np.int64)
     for k in range(samples):
         h = (hashes ^ np.uint64((k + 1) * BASE % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
         h ^= h >> np.uint64(32)
         rate = _GAMMA[h & _LOW]
-        shift = _UNIT[(h >> np.uint64(16)) & _LOW]
+        shift = ((h >> np.uint64(16)) & _LOW).astype(np.float32) * _UNIT
         step = np.floor(logs / rate + shift)
         first = int((_LOG_GAMMA[(h >> np.uint64(32)) & _LOW] - rate * (step - shift + 1)).argmin())
         drawn[k], steps[k] = h[first], step[first]
@@ -144,9 +144,9 @@ def _sketch(factors: np.ndarray):
         for batch in batches:
             nodes, drawn = [], []
             for data in binary_values(batch.column(2)):
-                hashes, counts = shingles(data)
+                words = word_hashes(data)
+                hashes, counts = shingles(data, words)
                 if len(hashes):
-                    words = word_hashes(data)
                     nodes.append(int(window_hashes(words, len(words))[0].view(np.int64)))
                     drawn.append(sample(hashes, counts * factors[_cell(hashes)], samples).view(np.int64))
                 else:

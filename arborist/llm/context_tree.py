@@ -9,8 +9,9 @@ a text and its end mark, the logarithms give the probability of the text.
 All counts come from the whole training corpus and grow with it, so no task holds
 them at once. Documents are dealt into blocks of a fixed number of bytes. A block
 lists each word and each byte sequence once, which keeps even the most common ones
-down to one entry per block. Shards of these lists add up the corpus counts, the
-context tree is computed per most recent context byte, and each shard answers the
+down to one entry per block. Shards of these lists add up the corpus counts. Contexts
+that end in the same two bytes form a subtree; subtrees are dealt over tasks, and the
+few nodes above them are summed up from their results. Each shard then answers the
 blocks with the values for their own entries. A last pass reads the texts again,
 next to the answers for their block.
 
@@ -34,17 +35,19 @@ from arborist.llm.common import binary_values, stored
 from arborist.llm.hashing import word_hashes, word_spans
 
 DEPTH = 6
+# The depth of the subtrees' topmost nodes.
+SUBTREE_DEPTH = 2
 BLOCK_BYTES = 4_000_000
 # Texts of a block that are handled together.
 SLICE_BYTES = 1_000_000
 # Blocks whose lists one shard adds up, at most.
-SHARD_BLOCKS = 32
+SHARD_BLOCKS = 8
 MARK = 255
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _LISTS = "kind string, shard int, block int, keys binary, counts binary"
 _ANSWERS = "kind string, block int, keys binary, values binary"
-_NODES = "node int, zeros double, ones double, weighted double"
+_NODES = "recent int, node int, zeros double, ones double, weighted double"
 _LN2 = np.log(2.0)
 
 
@@ -189,12 +192,12 @@ def _answer_words(table: pa.Table) -> pa.Table:
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural logarithm of the gamma function for positive ``x`` (Stirling's series after eight steps up)."""
-    steps = np.zeros_like(x)
-    for k in range(8):
-        steps += np.log(x + k)
+    steps = x.copy()
+    for k in range(1, 8):
+        steps *= x + k
     y = x + 8
     series = 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + series - steps
+    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + series - np.log(steps)
 
 
 def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -208,7 +211,7 @@ def _runs(keys: np.ndarray) -> np.ndarray:
 
 
 class Tree:
-    """The contexts that end in one byte, from distinct keys and their counts.
+    """Whole subtrees of contexts, from distinct keys and their counts.
 
     Every depth has a sorted table of (context, next byte), from the deepest up,
     with the row that each row belongs to in the next table. Rows that agree in the
@@ -218,7 +221,7 @@ class Tree:
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
         self.tables = []
-        for _ in range(DEPTH):
+        for _ in range(SUBTREE_DEPTH, DEPTH + 1):
             shorter = (keys >> np.uint64(16)) << np.uint64(8) | (keys & np.uint64(255))
             above, to_above = np.unique(shorter, return_inverse=True)
             self.tables.append((keys, counts, to_above))
@@ -227,7 +230,7 @@ class Tree:
     def nodes(self, bit: int) -> tuple[list[tuple[np.ndarray, ...]], np.ndarray]:
         """One decision: for each depth the node of each row and the nodes' zeros, ones and share.
 
-        Also returns the weighted log probabilities of the nodes at depth 1.
+        Also returns the weighted log probabilities of the topmost nodes.
         """
         levels, weighted, parents = [], None, None
         for keys, counts, to_above in self.tables:
@@ -245,17 +248,23 @@ class Tree:
         return levels, weighted
 
     def top(self) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each decision: the nodes at depth 1, their counts and weighted log probabilities."""
-        symbols = (self.tables[-1][0] & np.uint64(255)).astype(np.int64)
+        """For each decision: latest byte and node, counts and weighted log probability of the topmost nodes."""
+        keys = self.tables[-1][0]
+        symbols = (keys & np.uint64(255)).astype(np.int64)
+        recent = (keys >> np.uint64(8 * SUBTREE_DEPTH)).astype(np.int64)
         for bit in range(8):
             levels, weighted = self.nodes(bit)
             node, zeros, ones, _ = levels[-1]
             first = np.flatnonzero(np.diff(node, prepend=-1))
-            yield (1 << bit) | (symbols[first] >> (8 - bit)), zeros, ones, weighted
+            yield recent[first], (1 << bit) | (symbols[first] >> (8 - bit)), zeros, ones, weighted
 
-    def log_probabilities(self, root: np.ndarray) -> np.ndarray:
-        """Log10 probability of each key's last byte; ``root`` has the zeros, ones and share without context."""
+    def log_probabilities(self, latest: np.ndarray, root: np.ndarray) -> np.ndarray:
+        """Log10 probability of each key's last byte, given the zeros, ones and shares above the subtrees.
+
+        ``latest`` has them for each latest byte and node, ``root`` for each node without context.
+        """
         symbols = (self.tables[0][0] & np.uint64(255)).astype(np.int64)
+        recent = (self.tables[0][0] >> np.uint64(8 * DEPTH)).astype(np.int64)
         result = np.zeros(len(symbols))
         for bit in range(8):
             is_one = (symbols >> (7 - bit)) & 1 == 1
@@ -264,7 +273,9 @@ class Tree:
             for (node, *values), (_, _, to_above) in zip(self.nodes(bit)[0], self.tables):
                 chance = _mixed(node[row], *values, is_one, chance)
                 row = to_above[row]
-            result += np.log10(_mixed((1 << bit) | (symbols >> (8 - bit)), *root, is_one, chance))
+            node = (1 << bit) | (symbols >> (8 - bit))
+            chance = _mixed(recent << 8 | node, *latest, is_one, chance)
+            result += np.log10(_mixed(node, *root, is_one, chance))
         return result
 
 
@@ -281,18 +292,27 @@ def _sorted_tree(table: pa.Table) -> tuple[np.ndarray, Tree]:
 
 
 def _top_nodes(table: pa.Table) -> pa.Table:
-    node, zeros, ones, weighted = (np.concatenate(part) for part in zip(*_sorted_tree(table)[1].top()))
-    return pa.table({"node": node.astype(np.int32), "zeros": zeros, "ones": ones, "weighted": weighted})
+    recent, node, zeros, ones, weighted = (np.concatenate(part) for part in zip(*_sorted_tree(table)[1].top()))
+    return pa.table({"recent": recent.astype(np.int32), "node": node.astype(np.int32), "zeros": zeros, "ones": ones, "weighted": weighted})
 
 
-def _root(nodes: DataFrame) -> np.ndarray:
-    """Counts and share of the context-free estimates; sums over at most 256 rows for each of 256 nodes."""
-    sums = nodes.groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("weighted")).collect()
-    zeros, ones, below = np.zeros((3, 256))
-    for node, *values in sums:
-        zeros[node], ones[node], below[node] = values
-    own = estimate(zeros, ones)
-    return np.stack([zeros, ones, np.exp(own - np.logaddexp(own, below))])
+def _above_subtrees(nodes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Zeros, ones and share of each node at depth 1 and of each node without context.
+
+    The sums have at most 256 rows for each of 256 latest bytes, whatever the size of the corpus.
+    """
+    sums = nodes.groupBy("recent", "node").agg(F.sum("zeros"), F.sum("ones"), F.sum("weighted")).collect()
+    zeros, ones, below = np.zeros((3, 1 << 16))
+    for recent, node, *values in sums:
+        place = recent << 8 | node
+        zeros[place], ones[place], below[place] = values
+    levels = []
+    for _ in range(SUBTREE_DEPTH):
+        own = estimate(zeros, ones)
+        weighted = np.logaddexp(own, below) - _LN2
+        levels.append(np.stack([zeros, ones, np.exp(own - _LN2 - weighted)]))
+        zeros, ones, below = (values.reshape(-1, 256).sum(axis=0) for values in (zeros, ones, weighted))
+    return levels[0], levels[1]
 
 
 def _sum_grams(table: pa.Table) -> pa.Table:
@@ -392,15 +412,16 @@ def score_documents(docs: DataFrame, is_training: Column, block_bytes: int = BLO
         distinct, total = distinct + float(part[0]), total + float(part[1])
 
     counts = stored(grams.groupBy("shard").applyInArrow(_sum_grams, "shard int, key long, n long"), "byte-counts")
-    recent = F.shiftrightunsigned("key", 8 * DEPTH).alias("recent")
-    root = _root(counts.groupBy(recent).applyInArrow(_top_nodes, _NODES))
+    subtree = F.shiftrightunsigned("key", 8 * (DEPTH + 1 - SUBTREE_DEPTH))
+    subtrees = counts.groupBy(F.pmod(F.xxhash64(subtree), F.lit(shards)).alias("part"))
+    latest, root = _above_subtrees(subtrees.applyInArrow(_top_nodes, _NODES))
 
     def chances(table: pa.Table) -> pa.Table:
         keys, tree = _sorted_tree(table)
         shard = _shard_of(keys, shards).astype(np.int32)
-        return pa.table({"shard": shard, "key": keys.view(np.int64), "chance": tree.log_probabilities(root)})
+        return pa.table({"shard": shard, "key": keys.view(np.int64), "chance": tree.log_probabilities(latest, root)})
 
-    model = stored(counts.groupBy(recent).applyInArrow(chances, "shard int, key long, chance double"), "byte-chances")
+    model = stored(subtrees.applyInArrow(chances, "shard int, key long, chance double"), "byte-chances")
     gram_answers = grams.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(_answer_grams, _ANSWERS)
     answers = word_answers.where("kind = 'word'").unionByName(gram_answers)
     scores = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
+from collections import defaultdict
+from functools import cache
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -153,6 +157,53 @@ def test_scores_prefer_text_like_the_training_text(spark, corpus):
     assert context_tree.score_documents(corpus, F.lit(True)).count() == corpus.count()
 
 
+def tree_score(text: bytes, training: list[bytes]) -> float:
+    """Log10 probability of ``text``, from a dictionary of all contexts and decisions."""
+    depth, counts, below = context_tree.DEPTH, defaultdict(lambda: [0, 0]), defaultdict(set)
+
+    def decisions(data: bytes):
+        padded = b"\xff" * depth + data + b"\xff"
+        for i in range(depth, len(padded)):
+            for bit in range(8):
+                yield padded[i - depth : i], (bit, padded[i] >> (8 - bit)), padded[i] >> (7 - bit) & 1
+
+    for data in training:
+        for context, node, one in decisions(data):
+            for d in range(depth + 1):
+                counts[context[depth - d :], node][one] += 1
+                if d < depth:
+                    below[context[depth - d :], node].add(context[depth - d - 1 :])
+
+    def own(key) -> float:
+        zeros, ones = counts[key]
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @cache
+    def weighted(context: bytes, node) -> float:
+        if len(context) == depth:
+            return own((context, node))
+        children = sum(weighted(longer, node) for longer in below[context, node])
+        return float(np.logaddexp(own((context, node)), children)) - math.log(2)
+
+    total = 0.0
+    for context, node, one in decisions(text):
+        chance = 0.0
+        for d in range(depth, -1, -1):
+            key = context[depth - d :], node
+            share = 1.0 if d == depth else math.exp(own(key) - math.log(2) - weighted(*key))
+            chance = share * (counts[key][one] + 0.5) / (sum(counts[key]) + 1) + (1 - share) * chance
+        total += math.log10(chance)
+    return total
+
+
+def test_scores_equal_a_plain_context_tree(spark):
+    texts = ["the cat sat on the mat", "the hat", None, "", "a cat, a hat; caf\u00e9", "then the rat sat", "the cat sat on the mat"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row.doc_id: row.score for row in context_tree.score_documents(docs, F.col("doc_id") < 5, 40).collect()}
+    data = [(text or "").encode() for text in texts]
+    assert got == pytest.approx({i: tree_score(text, data[:5]) for i, text in enumerate(data)}, rel=1e-5)
+
+
 def test_empty_tables_give_empty_results(corpus):
     none = corpus.limit(0)
     assert line_frequency.apply_quality_rules(none).count() == 0

@@ -40,8 +40,8 @@ SUBTREE_DEPTH = 2
 BLOCK_BYTES = 4_000_000
 # Texts of a block that are handled together.
 SLICE_BYTES = 1_000_000
-# Blocks whose lists one shard adds up, at most.
-SHARD_BLOCKS = 8
+# The fewest shards; beyond it there is one per block, so a shard holds about as many entries as a block.
+LEAST_SHARDS = 64
 MARK = 255
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -397,7 +397,7 @@ def score_documents(docs: DataFrame, is_training: Column, block_bytes: int = BLO
     """
     size = docs.agg(F.sum(F.octet_length("text")), F.count(F.when(is_training, 1))).first()
     blocks = int((size[0] or 0) // block_bytes) + 1
-    shards = max(16, blocks // SHARD_BLOCKS)
+    shards = max(LEAST_SHARDS, blocks)
     dealt = docs.select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(is_training, F.lit(False)).alias("train"),

@@ -37,9 +37,11 @@ from arborist.llm.hashing import word_hashes, word_spans
 DEPTH = 6
 # The depth of the subtrees' topmost nodes.
 SUBTREE_DEPTH = 2
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 8_000_000
 # Texts of a block that are handled together.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
+# Lists of slices that are kept apart until they are merged.
+MERGED_LISTS = 4
 # The fewest shards; beyond it there is one per block, so a shard holds about as many entries as a block.
 LEAST_SHARDS = 64
 MARK = 255
@@ -130,8 +132,11 @@ def _list_block(shards: int):
             learns = train[first:after]
             for kind, keys, doc in (("word", part.words, part.word_doc), ("gram", part.grams, part.gram_doc)):
                 found, counts = _count(keys, learns[doc])
-                parts[kind][0].append(found)
-                parts[kind][1].append(counts)
+                every, total = parts[kind]
+                every.append(found)
+                total.append(counts)
+                if len(every) == MERGED_LISTS:
+                    parts[kind] = tuple([merged] for merged in _add_up(every, total))
         rows = []
         for kind, (keys, counts) in parts.items():
             found, total = _add_up(keys, counts)
@@ -422,7 +427,7 @@ def score_documents(docs: DataFrame, is_training: Column, block_bytes: int = BLO
         return pa.table({"shard": shard, "key": keys.view(np.int64), "chance": tree.log_probabilities(latest, root)})
 
     model = stored(subtrees.applyInArrow(chances, "shard int, key long, chance double"), "byte-chances")
-    gram_answers = grams.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(_answer_grams, _ANSWERS)
+    gram_answers = grams.select("shard", "block", "keys").groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(_answer_grams, _ANSWERS)
     answers = word_answers.where("kind = 'word'").unionByName(gram_answers)
     scores = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _score_block(distinct, total, size[1]), _SCORES

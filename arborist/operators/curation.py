@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arborist.functions.names import name_words
 from arborist.operators.terms import MAIN_HEADING, THESAURUS
 from arborist.session import checkpoint_dir
+from arborist.sources.versions import read_if_present
 
 CURATED_COLUMNS = ("childdui", "suppterm", "parentdui", "parentterm", "rationale", "submitted_at")
 # Unicode-aware "only white space (or nothing)".
@@ -98,10 +98,7 @@ def merge_latest_curated_terms(
     """
     spark = batch.sparkSession
     incoming = latest_per_code(batch).withColumn("bucket", _bucket(buckets=buckets))
-    try:
-        existing = spark.read.parquet(target_path).select(*CURATED_COLUMNS, "bucket")
-    except AnalysisException:
-        existing = None
+    existing = read_if_present(spark, target_path, incoming.schema)
     if existing is not None:
         touched = incoming.select("bucket").distinct()
         current = existing.join(touched, "bucket", "left_semi").select(*CURATED_COLUMNS, "bucket")
@@ -120,7 +117,9 @@ def merge_latest_curated_terms(
         .partitionBy("bucket")
         .parquet(target_path)
     )
-    return spark.read.parquet(target_path).select(*CURATED_COLUMNS)
+    # Without any row, nothing is written.
+    table = read_if_present(spark, target_path, merged.schema) or spark.createDataFrame([], merged.schema)
+    return table.select(*CURATED_COLUMNS)
 
 
 def late_curated_rows(extensions: DataFrame) -> DataFrame:

@@ -26,8 +26,9 @@ from arborist.plans.hierarchy import (
     closure_waiting_terms,
 )
 from arborist.plans.jobs import snapshot_walk_state, publish, table_folder
-from arborist.session import input_fingerprint, new_run_id
-from arborist.sources.tables import TABLE_NAMES, file_versions, load_vocabulary, read_table
+from arborist.session import new_run_id
+from arborist.sources.tables import TABLE_NAMES, file_versions, load_vocabulary, read_table, table_path
+from arborist.sources.versions import result_place
 
 # Concept with the most incoming relations in the bundled vocabulary; the upward walk starts there.
 HOT_CONCEPT_SEED = "C0000301"
@@ -252,10 +253,13 @@ def curated_terms_intake_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_curated_terms_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the curated rows into the latest-per-code table of this snapshot."""
+    """Merge the curated rows into the latest-per-code table of ``folder``.
+
+    Added files are merged into the same table; a replaced file starts a new one.
+    """
     extensions = read_table(spark, folder, "extensions")
-    target = table_folder(spark, "latest_curated_terms", input_fingerprint(extensions.inputFiles()))
-    return curation.merge_latest_curated_terms(extensions, target)
+    place = result_place(spark, "latest_curated_terms", table_path(folder, "extensions"), extensions)
+    return curation.merge_latest_curated_terms(extensions, table_folder(spark, "latest_curated_terms", place))
 
 
 def late_curated_rows_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from arborist.operators.curation import CURATED_COLUMNS, with_problem
-from arborist.session import checkpoint_dir, input_fingerprint, output_dir
-from arborist.sources.tables import EXTENSIONS_SCHEMA, load_vocabulary, table_path
+from arborist.session import checkpoint_dir, output_dir
+from arborist.sources.tables import EXTENSIONS_SCHEMA, file_versions, read_table, table_path
+from arborist.sources.versions import result_place
 
 
 CHECKED_SCHEMA = StructType(list(EXTENSIONS_SCHEMA.fields) + [StructField("problem", StringType(), True)])
@@ -138,35 +139,39 @@ def daily_counts(landed: DataFrame) -> DataFrame:
     )
 
 
-def _stream_folders(spark: SparkSession, name: str, source_files) -> tuple[str, str]:
-    """Checkpoint and sink folders of one stream over one input.
+def _stream_folders(spark: SparkSession, name: str, folder: str, extensions: DataFrame, *settings) -> tuple[str, str]:
+    """Checkpoint and sink folders of one stream over the curated rows in ``folder``.
 
-    A checkpoint records which files were already committed to one sink, so
-    it is keyed by the sink's location as well as by the input: a rerun that
-    writes to the same sink resumes, and one that writes elsewhere starts
-    afresh instead of skipping files its own sink never received.
+    Both stay the same while files are added, so only new files are processed.
+    A stream does not notice that a file it has read was replaced; it then starts
+    over with new folders.
     """
-    sinks = f"{output_dir(spark)}/{name}/{input_fingerprint(name, source_files)}"
-    key = input_fingerprint(name, source_files, sinks)
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{key}", sinks
+    place = result_place(spark, name, table_path(folder, "extensions"), extensions, *settings)
+    return f"{checkpoint_dir(spark)}/streams/{name}/{place}", f"{output_dir(spark)}/{name}/{place}"
 
 
 def curated_terms_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the snapshot's curated rows as a stream; return accepted and quarantined rows."""
-    tables = load_vocabulary(spark, folder)
+    """Validate the snapshot's curated rows as a stream; return accepted and quarantined rows.
+
+    Rows are validated against the names as they are, so new names start the stream over.
+    """
+    atoms, extensions = read_table(spark, folder, "atoms"), read_table(spark, folder, "extensions")
     source, glob = stream_source(spark, folder)
-    checkpoint, sinks = _stream_folders(spark, "curated_terms_stream", tables.extensions.inputFiles())
+    checkpoint, sinks = _stream_folders(
+        spark, "curated_terms_stream", folder, extensions, file_versions(spark, atoms)
+    )
     run_curated_intake_stream(
-        spark, source, tables.atoms, f"{sinks}/accepted", f"{sinks}/quarantine", checkpoint, file_glob=glob
+        spark, source, atoms, f"{sinks}/accepted", f"{sinks}/quarantine", checkpoint, file_glob=glob
     )
     return read_intake_result(spark, f"{sinks}/accepted", f"{sinks}/quarantine")
 
 
 def curated_daily_intake_job(spark: SparkSession, folder: str) -> DataFrame:
     """Count the snapshot's curated submissions per UTC day through the landing stream."""
-    extensions = load_vocabulary(spark, folder).extensions
     source, glob = stream_source(spark, folder)
-    checkpoint, sinks = _stream_folders(spark, "curated_daily_intake", extensions.inputFiles())
+    checkpoint, sinks = _stream_folders(
+        spark, "curated_daily_intake", folder, read_table(spark, folder, "extensions")
+    )
     run_daily_intake_stream(spark, source, f"{sinks}/landed", checkpoint, file_glob=glob)
     return daily_counts(spark.read.schema(LANDED_SCHEMA).parquet(f"{sinks}/landed"))
 

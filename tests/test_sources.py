@@ -78,6 +78,41 @@ def test_stream_job_into_a_new_output_folder_lands_every_row(spark, data_root, s
     assert totals[0] == totals[1] and totals[0] > 0
 
 
+def test_kept_results_follow_added_replaced_and_missing_rows(spark, scratch):
+    from arborist.plans.analysis import latest_curated_terms_job
+    from arborist.streaming.curated import curated_daily_intake_job, curated_terms_stream_job
+
+    folder = os.path.join(scratch, "changing-snapshot")
+    day = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    atoms_df(spark, [("K1", "MSH", "MH", "D1", "Root")]).write.parquet(f"{folder}/atoms.parquet")
+
+    def store(codes, mode):
+        # Made-up curated rows, one per code.
+        rows = [(code, "Name", "D1", None, "r", day) for code in codes]
+        df = spark.createDataFrame(rows, EXTENSIONS_SCHEMA).coalesce(1)
+        df.write.mode(mode).parquet(f"{folder}/extensions.parquet")
+
+    def results():
+        codes = [sorted(r.childdui for r in job(spark, folder).collect()) for job in (curated_terms_stream_job, latest_curated_terms_job)]
+        return codes, sum(r.row_count for r in curated_daily_intake_job(spark, folder).collect())
+
+    def places():
+        root = spark.conf.get("spark.arborist.output.dir")
+        names = ("curated_terms_stream", "curated_daily_intake", "latest_curated_terms")
+        return {name: set(os.listdir(os.path.join(root, name))) for name in names}
+
+    store([], "overwrite")
+    assert results() == ([[], []], 0)
+    store(["E1", "E2"], "append")
+    assert results() == ([["E1", "E2"]] * 2, 2)
+    before = places()
+    store(["E3"], "append")
+    assert results() == ([["E1", "E2", "E3"]] * 2, 3)
+    assert places() == before
+    store(["E4"], "overwrite")
+    assert results() == ([["E4"]] * 2, 1)
+
+
 def test_walk_state_changes_when_a_table_is_rewritten_in_place(spark, data_root, scratch):
     import shutil
     import time

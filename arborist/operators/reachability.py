@@ -58,31 +58,37 @@ def directed_edges(relations: DataFrame, kinds, sab: str = THESAURUS) -> DataFra
     )
 
 
-def _reach(edges: DataFrame, rounds: _Rounds) -> DataFrame:
-    """All ``(src, dst)`` with a path from src to dst, breadth first.
+def _smallest_labels(labels: DataFrame, edges: DataFrame, rounds: _Rounds) -> DataFrame:
+    """``node, label``: the smallest label among a node and all nodes that reach it.
 
-    Round k+1 extends the pairs first found in round k by one edge and keeps
-    only pairs never seen before, so the loop ends once no new pair appears,
-    cycles included.
+    Labels may be NULL at first. Each round, only nodes whose label changed pass it on.
     """
-    stored_edges, _ = rounds.store(edges)
-    frontier, path = rounds.store(stored_edges)
-    schema = frontier.schema
-    paths = [path]
+    state = labels.withColumn("fresh", F.col("label").isNotNull())
     while True:
-        seen = rounds.read(paths, schema)
-        extended = (
-            frontier.select("src", F.col("dst").alias("mid"))
-            .join(stored_edges.select(F.col("src").alias("mid"), "dst"), "mid", "inner")
-            .select("src", "dst")
-            .distinct()
-            .join(seen, ["src", "dst"], "left_anti")
+        state, _ = rounds.store(state)
+        fresh = state.where("fresh").select(F.col("node").alias("src"), "label")
+        if fresh.isEmpty():
+            return state.drop("fresh")
+        offers, _ = rounds.store(
+            edges.join(fresh, "src").groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
         )
-        frontier, path = rounds.store(extended)
-        if frontier.limit(1).count() == 0:
-            break
-        paths.append(path)
-    return rounds.read(paths, schema)
+        smaller = F.col("offer").isNotNull() & (F.col("label").isNull() | (F.col("offer") < F.col("label")))
+        state = state.join(offers, "node", "left").select(
+            "node", F.least("label", "offer").alias("label"), smaller.alias("fresh")
+        )
+
+
+def _trimmed(edges: DataFrame, rounds: _Rounds) -> DataFrame:
+    """The edges left once nodes without an incoming or an outgoing edge are gone, round after round."""
+    edges, _ = rounds.store(edges)
+    size, left = -1, edges.count()
+    while left not in (0, size):
+        has_in = edges.select(F.col("dst").alias("src")).distinct()
+        has_out = edges.select(F.col("src").alias("dst")).distinct()
+        kept = edges.join(has_in, "src", "left_semi").join(has_out, "dst", "left_semi")
+        edges, _ = rounds.store(kept.select("src", "dst"))
+        size, left = left, edges.count()
+    return edges
 
 
 def _acyclic_shortest_reach(edges: DataFrame, rounds: _Rounds) -> DataFrame:
@@ -138,29 +144,30 @@ def walk_cycle_check(relations: DataFrame, sab: str = THESAURUS, kinds=STEP_KIND
     """Concepts that lie on a directed cycle of ``PAR``/``RB`` edges.
 
     First the graph is trimmed: a node with no incoming or no outgoing edge
-    cannot lie on a cycle, so its edges are dropped, round after round, until
-    nothing changes. In an acyclic graph this empties it. Reachability is then
-    computed on what remains, and a node lies on a cycle when it reaches
-    itself (a self-edge counts).
+    cannot lie on a cycle. In an acyclic graph this leaves nothing. On what
+    remains, each node learns the smallest node that reaches it. Where that is
+    the node itself, it lies on cycles with exactly those nodes of its label that
+    lead back to it. These are taken out, and the rest is trimmed and labelled
+    again. No step holds more rows than there are edges. A self-edge counts.
     """
-    spark = relations.sparkSession
-    rounds = _Rounds(spark, "cycles")
-    edges, _ = rounds.store(directed_edges(relations, kinds, sab))
-    size = edges.count()
-    while size > 0:
-        has_in = edges.select(F.col("dst").alias("src")).distinct()
-        has_out = edges.select(F.col("src").alias("dst")).distinct()
-        trimmed = edges.join(has_in, "src", "left_semi").join(has_out, "dst", "left_semi")
-        candidate, _ = rounds.store(trimmed.select("src", "dst"))
-        new_size = candidate.count()
-        edges = candidate
-        if new_size == size:
-            break
-        size = new_size
-    if size == 0:
-        return spark.createDataFrame([], "cui string")
-    reach = _reach(edges, rounds)
-    return reach.where(F.col("src") == F.col("dst")).select(F.col("src").alias("cui")).distinct()
+    rounds = _Rounds(relations.sparkSession, "cycles")
+    found = relations.sparkSession.createDataFrame([], "cui string")
+    edges = _trimmed(directed_edges(relations, kinds, sab), rounds)
+    while not edges.isEmpty():
+        nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+        labels = _smallest_labels(nodes.withColumn("label", F.col("node")), edges, rounds)
+        inner, _ = rounds.store(
+            edges.join(labels.select(F.col("node").alias("src"), "label"), "src")
+            .join(labels.select(F.col("node").alias("dst"), "label"), ["dst", "label"])
+            .select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        )
+        starts = labels.select("node", F.when(F.col("node") == F.col("label"), F.col("node")).alias("label"))
+        done = _smallest_labels(starts, inner, rounds).where("label is not null").select(F.col("node").alias("src"))
+        ends = done.withColumnRenamed("src", "dst")
+        on_cycle = inner.join(done, "src", "left_semi").join(ends, "dst", "left_semi")
+        found = found.union(rounds.store(on_cycle.select(F.col("src").alias("cui")).distinct())[0])
+        edges = _trimmed(edges.join(done, "src", "left_anti").join(ends, "dst", "left_anti").select("src", "dst"), rounds)
+    return found
 
 
 def _smallest_lower_neighbour(edges: DataFrame) -> DataFrame:

@@ -95,9 +95,12 @@ def expand_node_paths_job(spark: SparkSession, folder: str) -> DataFrame:
     return expanded_nodes(load_vocabulary(spark, folder))
 
 
-def ancestor_closure_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The closure table: every proper ancestor of every node, written and returned."""
-    return publish(build_closure(load_vocabulary(spark, folder)), "ancestor_closure")
+def ancestor_closure_job(spark: SparkSession, folder: str, curated_csv: str | None = None) -> DataFrame:
+    """The closure table: every proper ancestor of every node, written and returned.
+
+    The curated terms may come from a CSV file.
+    """
+    return publish(build_closure(load_vocabulary(spark, folder, curated_csv)), "ancestor_closure")
 
 
 # The shared concept lookup and the path-level job.

@@ -87,9 +87,14 @@ class VocabularyTables:
     extensions: DataFrame
 
 
-def load_vocabulary(spark: SparkSession, folder: str) -> VocabularyTables:
-    """Read ``atoms``, ``positions``, ``relations`` and ``extensions`` from ``folder``."""
-    return VocabularyTables(*(read_table(spark, folder, n) for n in TABLE_NAMES))
+def load_vocabulary(spark: SparkSession, folder: str, curated_csv: str | None = None) -> VocabularyTables:
+    """Read ``atoms``, ``positions``, ``relations`` and ``extensions`` from ``folder``.
+
+    With ``curated_csv``, the curated terms come from that file instead of ``extensions``.
+    """
+    atoms, positions, relations = (read_table(spark, folder, n) for n in ("atoms", "positions", "relations"))
+    curated = read_extensions_csv(spark, curated_csv) if curated_csv else read_table(spark, folder, "extensions")
+    return VocabularyTables(atoms, positions, relations, curated)
 
 
 def read_extensions_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -135,6 +135,14 @@ def test_components_match_union_find(spark):
     assert got == expected
 
 
+def test_cycle_check_tells_linked_rings_from_the_path_between_them(spark):
+    ring = [(f"N{i:03d}", f"N{(i + 7) % 30:03d}") for i in range(30)]
+    other = [("A1", "A2"), ("A2", "A3"), ("A3", "A1"), ("Z9", "Z9")]
+    between = [("N004", "M1"), ("M1", "M2"), ("M2", "A2"), ("A3", "P1"), ("P1", "Z9")]
+    got = [r.cui for r in reachability.walk_cycle_check(relations(spark, ring + other + between)).collect()]
+    assert sorted(got) == sorted({a for a, _ in ring + other})
+
+
 def test_components_of_long_chain_and_cycle(spark):
     rng = random.Random(11)
     ids = [f"C{n:04d}" for n in rng.sample(range(1000), 60)]

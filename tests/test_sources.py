@@ -38,6 +38,18 @@ def test_csv_columns_are_picked_by_name(spark, scratch):
     assert (row.childdui, row.suppterm, row.parentdui, row.rationale) == ("E1", "Added", "D4", "Why")
 
 
+def test_closure_takes_curated_terms_from_a_csv_file(spark, data_root, scratch):
+    from arborist.plans.jobs import ancestor_closure_job
+
+    folder = os.path.join(data_root, "sf0.001")
+    path = os.path.join(scratch, "closure-terms.csv")
+    columns = ("childdui", "suppterm", "parentdui", "parentterm", "rationale")
+    stored = spark.read.parquet(f"{folder}/extensions.parquet").select(*columns)
+    stored.toPandas().to_csv(path, index=False)
+    from_csv, from_table = ancestor_closure_job(spark, folder, path), ancestor_closure_job(spark, folder)
+    assert sort_rows(map(tuple, from_csv.collect())) == sort_rows(map(tuple, from_table.collect()))
+
+
 def test_stream_restart_neither_loses_nor_repeats_rows(spark, scratch):
     source = os.path.join(scratch, "stream-source")
     base = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)

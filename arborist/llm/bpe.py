@@ -27,10 +27,12 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arborist.llm.common import KEY, keyed
+from arborist.llm.common import KEY, keyed, slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 16_384
+# Texts encoded at a time in a task, which bounds the ids it holds.
+_TEXTS = 128
 
 _PIECE = regex.compile(SPLIT_PATTERN)
 _WORD_END = regex.compile(r"\S\s")
@@ -82,7 +84,7 @@ def chunks(text: str, size: int = CHUNK_CHARS) -> Iterator[tuple[int, int, int]]
         start = turn
 
 
-def encode_chunk(text: str, overlap: int, turn: int, encode) -> tuple[list[int], dict[int, int], dict[int, int]]:
+def encode_chunk(text: str, overlap: int, turn: int, encode) -> tuple[np.ndarray, dict[int, int], dict[int, int]]:
     """Ids of one chunk, and the ids before each piece end in its first and last overlap.
 
     ``overlap`` is the length shared with the chunk before, ``turn`` the place
@@ -95,35 +97,41 @@ def encode_chunk(text: str, overlap: int, turn: int, encode) -> tuple[list[int],
     if not last:
         ends = [e for e in ends if e < len(text)]
     together = max((e for e in ends if overlap < e < turn and not text[e - 1].isspace()), default=0)
-    ids: list[int] = []
+    ids = [np.zeros(0, np.int32)]
     head, tail = {}, {}
-    start = 0
+    start = count = 0
     for end in ends:
         if overlap < end < together:
             continue
-        ids.extend(encode(text[start:end]))
+        ids.append(encode(text[start:end]))
+        count += len(ids[-1])
         start = end
         if end <= overlap:
-            head[end] = len(ids)
+            head[end] = count
         if end >= turn:
-            tail[end - turn] = len(ids)
-    return ids, head, tail
+            tail[end - turn] = count
+    return np.concatenate(ids), head, tail
+
+
+def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text, in which names of special tokens are ordinary text."""
+    return encoding.encode_to_numpy(text, disallowed_special=())
 
 
 def _encode_short(path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = rank_encoding(path)
-        for batch in batches:
-            rows = [encoding.encode_ordinary(text or "") for text in batch.column(1).to_pylist()]
+        for batch in slices(batches, _TEXTS):
+            rows = [encode_text(encoding, text or "") for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), id_lists(rows)], names=["doc_id", "ids"])
 
     return encode
 
 
-def id_lists(rows: list[list[int]]) -> pa.ListArray:
+def id_lists(rows: list[np.ndarray]) -> pa.ListArray:
     """An Arrow column with one list of ids per row."""
     ends = np.cumsum([0, *map(len, rows)])
-    flat = np.fromiter((i for row in rows for i in row), np.int32, int(ends[-1]))
+    flat = np.concatenate([np.zeros(0, np.int32), *rows]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
@@ -140,13 +148,13 @@ def _cut(size: int):
             + [(n, pa.int32()) for n in ("chunk", "overlap", "turn")]
             + [("text", pa.string())]
         )
-        for batch in batches:
-            for row in batch.to_pylist():
-                text, overlap, found = row.pop("text"), 0, []
-                for i, (start, turn, end) in enumerate(chunks(text, size)):
-                    found.append(row | {"chunk": i, "overlap": overlap, "turn": turn - start, "text": text[start:end]})
-                    overlap = end - turn
-                yield pa.RecordBatch.from_pylist(found, schema)
+        for batch in slices(batches, 1):
+            row, found = batch.to_pylist()[0], []
+            text, overlap = row.pop("text"), 0
+            for i, (start, turn, end) in enumerate(chunks(text, size)):
+                found.append(row | {"chunk": i, "overlap": overlap, "turn": turn - start, "text": text[start:end]})
+                overlap = end - turn
+            yield pa.RecordBatch.from_pylist(found, schema)
 
     return cut
 
@@ -155,13 +163,12 @@ def _encode_chunks(path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = rank_encoding(path)
         places = pa.map_(pa.int32(), pa.int32())
-        for batch in batches:
+        for batch in slices(batches, _TEXTS):
             columns = batch.to_pydict()
-            done = [
-                encode_chunk(text, overlap, turn, encoding.encode_ordinary)
+            ids, head, tail = zip(*(
+                encode_chunk(text, overlap, turn, functools.partial(encode_text, encoding))
                 for text, overlap, turn in zip(columns["text"], columns["overlap"], columns["turn"])
-            ]
-            ids, head, tail = zip(*done) if done else ((), (), ())
+            ))
             arrays = [id_lists(list(ids))] + [pa.array([list(m.items()) for m in part], places) for part in (head, tail)]
             yield pa.RecordBatch.from_arrays(
                 batch.columns[:5] + arrays, names=["doc_id", *KEY, "copy", "chunk", "ids", "head", "tail"]
@@ -172,19 +179,16 @@ def _encode_chunks(path: str):
 
 def stitch(parts: pa.Table) -> pa.Table:
     """Join the encoded chunks of one text at the first piece end that neighbours share."""
-    rows = sorted(parts.to_pylist(), key=lambda row: row["chunk"])
-    ids: list[int] = []
-    start = 0
-    for row, following in zip(rows, [*rows[1:], None]):
-        end = len(row["ids"])
-        next_start = 0
-        if following:
-            tail, head = dict(row["tail"]), dict(following["head"])
-            place = min(tail.keys() & head.keys())
-            end, next_start = tail[place], head[place]
-        ids.extend(row["ids"][start:end])
-        start = next_start
-    return pa.table({"doc_id": pa.array([rows[0]["doc_id"]], pa.int64()), "ids": id_lists([ids])})
+    parts = parts.sort_by("chunk").combine_chunks()
+    encoded = [row.values.to_numpy() for row in parts["ids"]]
+    heads, tails = (list(map(dict, parts[name].to_pylist())) for name in ("head", "tail"))
+    pieces, start = [], 0
+    for ids, tail, head in zip(encoded, tails, heads[1:]):
+        place = min(tail.keys() & head.keys())
+        pieces.append(ids[start:tail[place]])
+        start = head[place]
+    pieces.append(encoded[-1][start:])
+    return pa.table({"doc_id": parts["doc_id"].slice(0, 1), "ids": id_lists([np.concatenate(pieces)])})
 
 
 def encode(docs: DataFrame, ranks_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -207,7 +211,8 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     @F.arrow_udf("binary")
     def token_bytes(ids: pa.Array) -> pa.Array:
         encoding = rank_encoding(ranks_path)
-        return pa.array([encoding.decode_bytes(row or []) for row in ids.to_pylist()], pa.binary())
+        lists = (row.values.to_numpy().tolist() if row.is_valid else [] for row in ids)
+        return pa.array(map(encoding.decode_bytes, lists), pa.binary())
 
     return encoded.withColumn("data", token_bytes("ids")).drop("ids")
 

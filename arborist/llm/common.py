@@ -48,6 +48,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that a task works on few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def binary_values(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of a string column; NULL becomes empty."""
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]

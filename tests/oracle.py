@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("atoms", "positions", "relations", "extensions")
+TABLES = ("atoms", "positions", "relations", "extensions", "indications")
 
 
 def _norm(value):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from arborist.operators.terms import MAPPED_FROM, THESAURUS
 from arborist.operators.tree import thesaurus_paths
 from arborist.functions.paths import parent_path
+from arborist.sources.sinks import store_keys
 
 # A well-formed thesaurus path: one capital letter, two digits, then groups of a
 # dot and three or more digits, and nothing else.
@@ -35,7 +36,7 @@ def malformed_paths(positions: DataFrame, sab: str = THESAURUS) -> DataFrame:
 
 def dangling_relations(relations: DataFrame, atoms: DataFrame) -> DataFrame:
     """Relation rows whose ends are NULL or name no concept of the names table."""
-    known = atoms.select("cui").distinct()
+    known = store_keys(atoms.select("cui").distinct(), "known-concepts")
     rows = relations.dropDuplicates(["rel_id"]).select("rel_id", "cui1", "cui2", "sab", "rel")
     flagged = (
         rows.join(known.select(F.col("cui").alias("cui1"), F.lit(True).alias("known1")), "cui1", "left")
@@ -82,7 +83,7 @@ def edge_path_consistency(positions: DataFrame, relations: DataFrame, sab: str =
         .select("child_cui", "parent_cui")
         .distinct()
     )
-    owners = paths.select("cui").distinct()
+    owners = store_keys(paths.select("cui").distinct(), "path-owners")
     edges = (
         relations.where(
             (F.col("sab") == sab)
@@ -120,7 +121,7 @@ def duplicate_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def unplaced_terms(terms: DataFrame, descriptors: DataFrame) -> DataFrame:
     """Waiting terms whose parent code matches no heading row (repeats kept)."""
-    headings = descriptors.select(F.col("dui").alias("parent_dui")).distinct()
+    headings = store_keys(descriptors.select(F.col("dui").alias("parent_dui")).distinct(), "heading-codes")
     return terms.join(headings, "parent_dui", "left_anti").select(
         "child_dui", "parent_dui", "term", "termtype"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from arborist.functions.names import name_kind_rank
 from arborist.functions.paths import starts_with_any
+from arborist.sources.sinks import store_keys
 
 # Source vocabulary of the thesaurus itself; compared exactly, so 'msh' is another vocabulary.
 THESAURUS = "MSH"
@@ -85,6 +86,7 @@ def supplemental_terms(
         atoms.where(F.col("sab") == sab)
         .select(F.col("cui").alias("cui2"), F.col("code").alias("parent_dui"))
         .distinct()
+        .join(in_scope, "cui2", "left_semi")
     )
     children = atoms.where(
         (F.col("sab") == sab) & (F.col("tty") == SUPPLEMENTAL_NAME)
@@ -96,8 +98,7 @@ def supplemental_terms(
     )
     return (
         mapped_edges(relations)
-        .join(in_scope, "cui2", "left_semi")
-        .join(parents, "cui2", "inner")
+        .join(store_keys(parents, "parent-codes"), "cui2", "inner")
         .join(children, "cui1", "inner")
         .select("child_dui", "parent_dui", "tty", "term")
         .distinct()

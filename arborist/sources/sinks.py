@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from arborist.session import checkpoint_path
+
 
 def write_table(
     df: DataFrame,
@@ -40,6 +42,15 @@ def read_written(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+def store_keys(df: DataFrame, name: str) -> DataFrame:
+    """A copy of an aggregated or distinct table in the checkpoint directory, to join with.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight
+    from a shuffle, which an aggregation on the join key does not.
+    """
+    return write_and_read(df, checkpoint_path(df.sparkSession, name))
+
+
 def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to ``path`` and return the stored copy with the same columns."""
     write_table(df, path, partition_by)

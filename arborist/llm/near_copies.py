@@ -8,9 +8,10 @@ agree in a band are candidates. Candidates are checked on their whole texts.
 
 No group of candidates is turned into all its pairs. Texts are compared with one
 hub per bucket, the member that agrees with the most other texts; a text from which
-copies were made is such a member. Texts unlike their hub stay together only with
-those that agree with them in one more band, and get a new hub there, until no
-bucket has two members. Links then join into classes.
+copies were made is such a member. Only the hub then leaves the bucket. While some
+of the others are not linked to each other through hubs, all of them stay together
+with those that agree with them in one more band, and get a new hub there; a text
+that is similar to one hub can still link others to it. Links then join into classes.
 
 Rarity comes from document counts over the whole corpus in a fixed number of hash
 cells, so a shingle weighs less once it is in more documents than a cell holds on
@@ -171,6 +172,12 @@ def _verify(factors: np.ndarray, threshold: float):
     return work
 
 
+def _unlinked(places: DataFrame) -> DataFrame:
+    """The buckets with members that are not known to be linked."""
+    parts = places.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    return stored(parts.where("low < high").select("bucket"), "shared-buckets")
+
+
 def similar_pairs(docs: DataFrame, sketches: DataFrame, factors: np.ndarray, threshold: float) -> DataFrame:
     """Verified links ``node, hub`` between different texts that keep similar ones connected."""
     spark = docs.sparkSession
@@ -192,17 +199,18 @@ def similar_pairs(docs: DataFrame, sketches: DataFrame, factors: np.ndarray, thr
     )
     known = stored(candidates.select("node", "agreeing", "samples"), "candidate-sketches")
     places = members.select("node", "band", "bucket")
-    open_places = stored(places.join(known.select("node", "agreeing"), "node"), "open-buckets")
+    # Members of a bucket with the same part are known to be linked.
+    open_places = stored(places.join(known.select("node", "agreeing"), "node").withColumn("part", F.col("node")), "open-buckets")
     links = []
     while not open_places.isEmpty():
         hubs = stored(
             open_places.groupBy("bucket").agg(
-                F.max(F.struct("agreeing", "node")).alias("hub"), F.count(F.lit(1)).alias("size")
-            ).where("size > 1").select("bucket", F.col("hub.node").alias("hub")),
+                F.max(F.struct("agreeing", "node", "part")).alias("hub"), F.count(F.lit(1)).alias("size")
+            ).where("size > 1").select("bucket", F.col("hub.node").alias("hub"), F.col("hub.part").alias("hub_part")),
             "hubs",
         )
         visits = stored(open_places.join(hubs, "bucket").where("node != hub"), "hub-visits")
-        pairs = visits.select("node", "hub").distinct()
+        pairs = visits.where("part != hub_part").select("node", "hub").distinct()
         mine, theirs = known.select("node", "samples"), known.select(F.col("node").alias("hub"), F.col("samples").alias("others"))
         agreement = F.aggregate(
             F.zip_with("samples", "others", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x
@@ -216,14 +224,21 @@ def similar_pairs(docs: DataFrame, sketches: DataFrame, factors: np.ndarray, thr
         compared = close.join(content, "node").join(hub_texts, "hub").select("node", "hub", "text", "hub_text")
         found = stored(compared.mapInArrow(_verify(factors, threshold), "node long, hub long"), "similar-pairs")
         links.append(found)
-        apart = visits.join(found, ["node", "hub"], "left_anti")
+        linked = F.col("linked").isNotNull() | (F.col("part") == F.col("hub_part"))
+        rest = stored(
+            visits.join(found.withColumn("linked", F.lit(True)), ["node", "hub"], "left").select(
+                "node", "agreeing", "band", "bucket", F.when(linked, F.col("hub_part")).otherwise(F.col("part")).alias("part")
+            ),
+            "bucket-members",
+        )
         later = places.select("node", F.col("band").alias("next_band"), F.col("bucket").alias("next_bucket"))
-        split = apart.join(later, "node").where("next_band > band").select(
-            "node", "agreeing", F.col("next_band").alias("band"), F.xxhash64("bucket", "next_bucket").alias("bucket")
+        split = stored(
+            rest.join(_unlinked(rest), "bucket").join(later, "node").where("next_band > band").select(
+                "node", "agreeing", F.col("next_band").alias("band"), F.xxhash64("bucket", "next_bucket").alias("bucket"), "part"
+            ),
+            "split-buckets",
         )
-        split = stored(split, "split-buckets")
-        several = stored(split.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
-        open_places = stored(split.join(several, "bucket"), "open-buckets")
+        open_places = stored(split.join(_unlinked(split), "bucket"), "open-buckets")
     result = spark.createDataFrame([], "node long, hub long")
     for found in links:
         result = result.unionByName(found)

@@ -85,6 +85,23 @@ def test_near_copies_share_a_class_and_others_do_not(corpus):
     assert kept.columns == corpus.columns and kept.count() == len(got) - 2
 
 
+def test_copies_that_are_unlike_each_other_stay_with_their_original(spark):
+    rng = random.Random(6)
+    rows = []
+    for first in (0, 1000, 2000):
+        original = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+        rows.append((first, " ".join(original)))
+        for i in range(1, 301):
+            # Six changed words leave 0.86 of similarity to the original and 0.74 to other copies.
+            copy = original.copy()
+            for block in range(6):
+                copy[66 * block + rng.randrange(5, 60)] = f"c{rng.randrange(10**6)}"
+            rows.append((first + i, " ".join(copy)))
+    got = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    alone = [r.doc_id for r in got if r.class_id != r.doc_id // 1000 * 1000]
+    assert len(got) == 903 and len(alone) <= 9
+
+
 def test_later_line_runs_go(corpus):
     got = by_id(line_runs.line_run_report(corpus))
     assert got[20].n_lines_left == 0 and got[1].n_lines_left == 6

@@ -7,9 +7,13 @@ a document that consisted mostly of such lines is rejected.
 
 A line can also recur because whole documents were copied. Those belong to
 deduplication, which keeps one of them, so the count here looks at the texts
-behind a line: each document carries the smallest hash of its five-word windows,
-which copies of one text mostly share, and a line is boilerplate only if its
-documents mostly differ in it.
+behind a line: a document is known by the smallest hash of the five-word windows
+outside its common lines, which copies of one text mostly share, and a line is
+boilerplate only if its documents mostly differ in it. Common lines are left out
+because documents that are mostly boilerplate would look like copies by them. A
+document without lines of its own is known by all its lines. So is one whose other
+lines each share their smallest window with many documents of the host: they are
+common lines with a changed word, as copies have them.
 
 Results for unusual rows: a NULL or empty text has no words and fails the base
 rules; a NULL host is a host of its own; rows that repeat id and text count as
@@ -44,7 +48,7 @@ _DIGITS = bytes.maketrans(b"0123456789", b"0000000000")
 
 _PROFILE = (
     "_id long, _h long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, text_hash long, lines array<struct<hash:long,words:int>>"
+    "n_repeat_words long, lines array<struct<hash:long,words:int,window:long>>"
 )
 
 
@@ -61,6 +65,19 @@ def _repeated_words(hashes: np.ndarray) -> int:
     return int(covered.sum())
 
 
+def _line_windows(lines: list[bytes], words: list[int], hashes: list[int]) -> list[int]:
+    """The smallest hash of the five-word windows of each line; a shorter line is its own window."""
+    windows = window_hashes(word_hashes(b"\n".join(lines)), 5)
+    counts = np.array(words)
+    starts = np.cumsum(counts) - counts
+    long = counts >= 5
+    found = np.array(hashes, np.int64)
+    if long.any():
+        bounds = np.stack([starts[long], starts[long] + counts[long] - 4], 1).ravel()
+        found[long] = np.minimum.reduceat(np.append(windows, windows[:1]), bounds)[::2].view(np.int64)
+    return found.tolist()
+
+
 def _profile_one(data: bytes) -> tuple:
     spans = word_spans(data)
     hashes = word_hashes(data, spans)
@@ -71,24 +88,23 @@ def _profile_one(data: bytes) -> tuple:
     chars = int(((codes & 0xC0) != 0x80)[np.cumsum(inside[:-1]) > 0].sum())
     seen: set[bytes] = set()
     repeats = 0
-    lines = []
+    normals, counts = [], []
     for line in data.split(b"\n"):
         words = line.split()
         if words and line in seen:
             repeats += 1
         seen.add(line)
-        normal = b" ".join(words).decode("utf-8", "replace").lower().encode().translate(_DIGITS)
-        lines.append({"hash": xxhash.xxh3_64_intdigest(normal) - 2**63, "words": len(words)})
-    windows = window_hashes(hashes, min(5, max(1, len(hashes))))
-    smallest = int(windows.min()) - 2**63 if len(windows) else 0
-    return (
-        len(hashes), chars, int(_SYMBOLS[codes].sum()), repeats, _repeated_words(hashes), smallest, lines,
-    )
+        normals.append(b" ".join(words).decode("utf-8", "replace").lower().encode().translate(_DIGITS))
+        counts.append(len(words))
+    digests = [xxhash.xxh3_64_intdigest(normal) - 2**63 for normal in normals]
+    windows = _line_windows(normals, counts, digests)
+    lines = [{"hash": h, "words": n, "window": w} for h, n, w in zip(digests, counts, windows)]
+    return len(hashes), chars, int(_SYMBOLS[codes].sum()), repeats, _repeated_words(hashes), lines
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    line_type = pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int32())]))
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "text_hash", "lines"]
+    line_type = pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int32()), ("window", pa.int64())]))
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"]
     for batch in batches:
         found = [_profile_one(data) for data in binary_values(batch.column(3))]
         columns = list(zip(*found)) or [()] * len(names)
@@ -96,17 +112,53 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(batch.columns[:3] + arrays, names=["_id", "_h", "host", *names])
 
 
+def _common(values: DataFrame, max_documents: int) -> DataFrame:
+    """The rows of ``values`` that occur more often than ``max_documents``, marked as ``many``."""
+    counts = values.groupBy(*values.columns).agg(F.count(F.lit(1)).alias("documents"))
+    return stored(
+        counts.where(F.col("documents") > max_documents).select(*values.columns, F.lit(True).alias("many")), "common-values"
+    )
+
+
+def common_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """The documents with lines that are in more than ``max_documents`` documents of the host.
+
+    Returns the row key, ``host``, the ``text_hash`` of what is outside these lines, and
+    the lines as ``common``, an array of ``at, hash, words``.
+    """
+    lines = profiles.select(*KEY, "host", F.posexplode("lines").alias("at", "line")).select(
+        *KEY, "host", "at", "line.*"
+    ).where("words > 0")
+    windows = _common(profiles.select("host", F.explode(F.array_distinct("lines.window")).alias("window")), max_documents)
+    # Equal lines have equal windows, so only lines with a common window can be common.
+    found = stored(
+        lines.join(windows, ["host", "window"], "left").groupBy(*KEY, "host").agg(
+            F.min(F.when(F.col("many").isNull(), F.col("window"))).alias("own"),
+            F.min("window").alias("any"),
+            F.collect_list(F.when(F.col("many"), F.struct("at", "hash", "words", "window"))).alias("likely"),
+        ).where(F.size("likely") > 0),
+        "likely-lines",
+    )
+    hashes = _common(found.select("host", F.explode(F.array_distinct("likely.hash")).alias("hash")), max_documents)
+    marked = found.select(*KEY, "host", "own", "any", F.explode("likely").alias("line")).select(
+        *KEY, "host", "own", "any", "line.*"
+    ).join(hashes, ["host", "hash"], "left").groupBy(*KEY, "host", "own", "any").agg(
+        F.min(F.when(F.col("many").isNull(), F.col("window"))).alias("changed"),
+        F.collect_list(F.when(F.col("many"), F.struct("at", "hash", "words"))).alias("common"),
+    )
+    text_hash = F.when(F.col("own").isNull(), F.col("any")).otherwise(F.least("own", "changed"))
+    return marked.where(F.size("common") > 0).select(*KEY, "host", text_hash.alias("text_hash"), "common")
+
+
 def frequent_lines(
-    profiles: DataFrame, max_documents: int = MAX_DOCUMENTS, min_text_share: float = MIN_TEXT_SHARE
+    common: DataFrame, max_documents: int = MAX_DOCUMENTS, min_text_share: float = MIN_TEXT_SHARE
 ) -> DataFrame:
-    """``host, hash`` of the lines above the limits.
+    """``host, hash`` of the lines above the limits, from the result of ``common_lines``.
 
     The first grouping also has the text hash in its key, so a line found
     everywhere is spread over many tasks before its documents are summed.
     """
-    lines = profiles.select(
-        "host", "text_hash", F.explode(F.array_distinct("lines.hash")).alias("hash"), *KEY
-    )
+    lines = common.select("host", "text_hash", F.explode(F.array_distinct("common.hash")).alias("hash"))
     texts = lines.groupBy("host", "hash", "text_hash").agg(F.count(F.lit(1)).alias("documents"))
     totals = texts.groupBy("host", "hash").agg(
         F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("texts")
@@ -116,17 +168,16 @@ def frequent_lines(
     ).select("host", "hash")
 
 
-def line_verdicts(docs: DataFrame, host: str = "source", **limits: float) -> DataFrame:
+def line_verdicts(
+    docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS, min_text_share: float = MIN_TEXT_SHARE
+) -> DataFrame:
     """One row per document: word statistics, the removable ``lines`` and the verdict ``kept``."""
     source = keyed(docs, F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col("text"))
     profiles = stored(source.mapInArrow(_profile, _PROFILE), "line-profiles")
-    once = profiles.dropDuplicates(KEY)
-    frequent = stored(frequent_lines(once, **limits), "frequent-lines")
-    places = once.select(*KEY, "host", F.posexplode("lines").alias("at", "line")).select(
-        *KEY, "host", "at", F.col("line.hash").alias("hash"), F.col("line.words").alias("words")
-    )
+    common = stored(common_lines(profiles.dropDuplicates(KEY), max_documents), "common-lines")
+    frequent = stored(frequent_lines(common, max_documents, min_text_share), "frequent-lines")
     removed = (
-        places.where(F.col("words") > 0)
+        common.select(*KEY, "host", F.explode("common").alias("line")).select(*KEY, "host", "line.*")
         .join(frequent, ["host", "hash"])
         .groupBy(*KEY)
         .agg(F.collect_list("at").alias("removable"), F.sum("words").alias("removed_words"))
@@ -136,7 +187,7 @@ def line_verdicts(docs: DataFrame, host: str = "source", **limits: float) -> Dat
     )
     lost = F.coalesce("removed_words", F.lit(0))
     return (
-        profiles.drop("lines", "text_hash", "host")
+        profiles.drop("lines", "host")
         .join(removed, KEY, "left")
         .withColumn("base_failed", base_failed)
         .withColumn("removed_words", lost)

@@ -124,6 +124,21 @@ def test_boilerplate_is_cut_and_its_documents_rejected(spark):
     assert cleaned.count() == 40 and cleaned.where(F.col("text").contains("menu1")).count() == 0
 
 
+def test_hosts_of_mostly_boilerplate_are_rejected_and_copies_are_not(spark):
+    rng = random.Random(9)
+    body = lambda n: " ".join("".join(rng.choices("klmnop", k=6)) for _ in range(n))
+    shared, article = [body(20) for _ in range(17)], [body(25) for _ in range(12)]
+    rows = [(i, "\n".join([*shared, body(30), body(30)]), "depleted") for i in range(100)]
+    for i in range(100, 200):
+        copy = [line.split() for line in article]
+        for line in rng.sample(copy, 3):
+            line[rng.randrange(25)] = body(1)
+        rows.append((i, "\n".join(map(" ".join, copy)), "copies"))
+    got = by_id(line_frequency.quality_report(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert all(got[i].removed_words == 340 and not got[i].kept for i in range(100))
+    assert all(got[i].removed_words == 0 and got[i].kept for i in range(100, 200))
+
+
 def test_neighbours_equal_brute_force_on_a_small_table(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(30, 6))

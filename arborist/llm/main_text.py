@@ -39,6 +39,8 @@ BLOCK_TAGS = frozenset(
 )
 # Elements whose content is not text of the page.
 HIDDEN_TAGS = frozenset("iframe noscript script style svg template textarea title".split())
+# Hidden elements whose content is markup: without an end tag, only the tag itself is hidden.
+MARKUP_TAGS = frozenset("noscript svg".split())
 # Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that end an open one of the same group.
@@ -47,6 +49,31 @@ SIBLINGS = {"p": "p", "li": "li", "dd": "dd dt", "dt": "dd dt", "tr": "tr td th"
 _TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+# Tags of MARKUP_TAGS, outside comments and scripts.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|$)|<(script|style)\b.*?(?:</\1\s*>|$)|<(/?)(noscript|svg)(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I
+)
+_UNQUOTED_END = re.compile(r"""=\s*[^\s"'=]+$""")
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an unquoted value."""
+    return attributes.endswith("/") and not _UNQUOTED_END.search(attributes)
+
+
+def _markup_ends(page: str) -> dict[int, int]:
+    """Where each element of ``MARKUP_TAGS`` that has an end tag ends, by where its content begins."""
+    opened: dict[str, list[int]] = {tag: [] for tag in MARKUP_TAGS}
+    ends = {}
+    for token in _MARKUP.finditer(page):
+        tag = (token[3] or "").lower()
+        if tag and not token[2]:
+            if tag != "svg" or not _closes_itself(token[4]):
+                opened[tag].append(token.end())
+        elif tag and opened[tag]:
+            ends[opened[tag].pop()] = token.end()
+    return ends
+
 
 def leaf_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """The ancestors, the text and the number of characters inside links of each block in page order.
@@ -56,6 +83,7 @@ def leaf_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     stack: list[tuple[str, str]] = []
     parts: list[str] = []
     linked = at = 0
+    ends: dict[int, int] | None = None
 
     def block():
         text = " ".join(html.unescape("".join(parts)).split())
@@ -71,7 +99,10 @@ def leaf_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             break
         at = token.end()
         tag = (token[2] or "").lower()
-        if tag in HIDDEN_TAGS and not token[1]:
+        if tag in MARKUP_TAGS and not token[1]:
+            ends = _markup_ends(page) if ends is None else ends
+            at = ends.get(at, at)
+        elif tag in HIDDEN_TAGS and not token[1]:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag == "br":

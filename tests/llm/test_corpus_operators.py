@@ -166,6 +166,15 @@ def test_main_text_leaves_out_page_parts(spark):
     assert got[2].text == "" and got[3].n_chars == 0
 
 
+@pytest.mark.parametrize("hidden", [
+    "<svg/>", '<svg class="icon" />', "<svg width=5>", "<noscript>", "<svg><svg/><text>no</text></svg>", "<svg><svg></svg>no</svg>",
+    "<noscript>no</noscript>",
+])
+def test_hidden_elements_leave_the_text_after_them(hidden):
+    page = f"<article><p>One {hidden}two.</p><p>Three.</p></article><svg><text>no</text></svg><p>Four."
+    assert [text for _, text, _ in main_text.leaf_blocks(page)] == ["One two.", "Three.", "Four."]
+
+
 def test_replies_follow_what_they_quote(spark):
     # Chat turns made up for the test.
     rows = [

@@ -1,12 +1,14 @@
 """Link replies to the messages they quote and order conversations by reply.
 
 Lines that start with ``>`` are quotes; the number of marks is the level. Lines are
-normalised (lower case, single spaces) and hashed, and each quoted line leads to the
-first message of the thread that has the line as its own. The message that explains
-most of a reply's first-level quotes is its parent. Deeper levels tell what the quoted
-message answered itself, which counts when that message lost its own quotes.
-
-Only the first writer of a line is joined, so a line that everybody writes does not
+normalised (lower case, single spaces) and hashed. Where first-level quotes, all of them
+or those between two of the reply's own lines, are the whole text of earlier messages,
+they lead to the latest of these. Each other quoted line leads to the first message of
+the thread that has the line as its own. The message that explains most of a reply's
+first-level quotes is its parent. Deeper levels tell what the quoted message answered
+itself, which counts when that message lost its own quotes.
+
+Only one writer of a text or line is joined, so a line that everybody writes does not
 link everybody to everybody. Roots are found by doubling the distance that each
 message looks up, so long chains take few rounds.
 
@@ -29,15 +31,54 @@ _ATTRIBUTION = r"(?m)^[^>\n]*\bwrote:[ \t]*\n(?=[ \t]*>)"
 
 
 def message_lines(messages: DataFrame) -> DataFrame:
-    """``node, thread, turn`` and for each line with text its quote ``level``, ``size`` and ``hash``."""
+    """``node, thread, turn`` and for each line with text its place ``at``, quote ``level``, ``size`` and ``hash``."""
     lines = messages.select(
-        "node", "thread", "turn", F.explode(F.split(F.regexp_replace("text", _ATTRIBUTION, ""), "\n")).alias("line")
+        "node", "thread", "turn", F.posexplode(F.split(F.regexp_replace("text", _ATTRIBUTION, ""), "\n")).alias("at", "line")
     )
     marks = F.regexp_extract("line", r"^((?:\s*>)*)", 1)
     plain = F.lower(F.trim(F.regexp_replace(F.regexp_replace("line", r"^(?:\s*>)+", ""), r"\s+", " ")))
     return lines.select(
-        "node", "thread", "turn", F.length(F.regexp_replace(marks, r"\s", "")).alias("level"), plain.alias("plain")
-    ).where("plain != ''").select("node", "thread", "turn", "level", F.length("plain").alias("size"), F.xxhash64("plain").alias("hash"))
+        "node", "thread", "turn", "at", F.length(F.regexp_replace(marks, r"\s", "")).alias("level"), plain.alias("plain")
+    ).where("plain != ''").select("node", "thread", "turn", "at", "level", F.length("plain").alias("size"), F.xxhash64("plain").alias("hash"))
+
+
+def latest_writers(texts: DataFrame) -> DataFrame:
+    """The quotes among ``texts`` with the latest earlier ``writer`` of the same text in the thread.
+
+    ``texts`` has ``node, thread, turn, hash, block, size``; ``block`` is NULL for what a message
+    says itself. The texts are dealt out in order, so that a text that is written again and again
+    is spread over many tasks; each task's latest writer is then handed on to the next ones.
+    """
+    order = ["thread", "hash", "turn", "wrote", "node"]
+    dealt = stored(
+        texts.withColumn("wrote", F.col("block").isNull()).repartitionByRange(*order)
+        .withColumn("writer", F.when(F.col("wrote"), F.struct("turn", "node"))).withColumn("part", F.spark_partition_id()),
+        "quoted-texts",
+    )
+    group = ["thread", "hash"]
+    # At the same turn, quotes come before writers.
+    within = Window.partitionBy("part", *group).orderBy("turn", "wrote", "node").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    handed = dealt.groupBy("part", *group).agg(F.max("writer").alias("last")).select(
+        "part", *group, F.max("last").over(before).alias("handed")
+    )
+    found = dealt.withColumn("here", F.max("writer").over(within)).where("not wrote").join(handed, ["part", *group])
+    return found.select("node", "turn", "block", "size", F.coalesce("here", "handed").alias("writer")).where("writer is not null")
+
+
+def whole_quotes(lines: DataFrame) -> DataFrame:
+    """The first-level quotes that are the whole text of an earlier message, with their ``writer``.
+
+    ``block`` is the number of own lines above the quote, or -1 for all quotes of the message.
+    """
+    above = Window.partitionBy("node").orderBy("at")
+    placed = lines.where("level < 2").withColumn("block", F.sum(F.expr("int(level = 0)")).over(above))
+    blocks = F.when(F.col("level") == 1, F.array(F.lit(-1).cast("long"), "block")).otherwise(F.array(F.lit(None).cast("long")))
+    texts = placed.withColumn("block", F.explode(blocks)).groupBy("node", "thread", "turn", "block").agg(
+        F.xxhash64(F.transform(F.array_sort(F.collect_list(F.struct("at", "hash"))), lambda line: line["hash"])).alias("hash"),
+        F.sum("size").alias("size"),
+    )
+    return latest_writers(texts)
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
@@ -47,8 +88,20 @@ def reply_links(messages: DataFrame) -> DataFrame:
         lines.where("level = 0").groupBy("thread", "hash").agg(F.min(F.struct("turn", "node")).alias("writer")),
         "line-writers",
     )
+    quotes = stored(whole_quotes(lines), "whole-quotes")
+    complete = quotes.where("block = -1")
+    blocks = quotes.where("block >= 0").join(complete.select("node"), "node", "left_anti")
+    above = Window.partitionBy("node").orderBy("at")
+    numbered = lines.withColumn("block", F.sum(F.expr("int(level = 0)")).over(above)).where("level > 0")
+    explained = quotes.select("node", F.col("block").alias("whole"), F.lit(1).alias("level"))
+    single = numbered.join(
+        explained, (numbered.node == explained.node) & (numbered.level == explained.level)
+        & ((explained.whole == -1) | (explained.whole == numbered.block)), "left_anti",
+    ).join(writers, ["thread", "hash"]).where("writer.turn < turn")
+    columns = ["node", "turn", "level", "writer", "size"]
     found = (
-        lines.where("level > 0").join(writers, ["thread", "hash"]).where("writer.turn < turn")
+        single.select(*columns)
+        .unionByName(complete.unionByName(blocks).withColumn("level", F.lit(1)).select(*columns))
         .groupBy("node", "turn", "level", "writer").agg(F.sum("size").alias("size"))
         .groupBy("node", "turn", "level").agg(F.max(F.struct("size", "writer")).alias("best"))
     )

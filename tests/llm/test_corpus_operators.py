@@ -189,6 +189,19 @@ def test_replies_follow_what_they_quote(spark):
     assert found[2].text == "At the lake." and got.count() == 6
 
 
+def test_a_quote_of_a_whole_message_leads_to_that_message(spark):
+    # Chat turns made up for the test.
+    long = "We could all take the early train to the lake on Saturday."
+    rows = [
+        (0, "Any plans?"), (2, long), (3, "No."), (8, f"{long}\nAgreed?"), (9, f"> {long}\n> Agreed?\nYes."),
+        (10, "No."), (11, "> No.\nWhy not?"), (12, f"> {long}\n> Agreed?\nI am in.\n> No.\nPity."), (13, f"> {long}\nFine."),
+        (14, f"> {long}\nWhen?\n> Agreed?\nSure."),
+    ]
+    docs = spark.createDataFrame([("t", turn, "a", text) for turn, text in rows], "conv_id string, turn long, role string, text string")
+    found = {r.turn: r.parent_turn for r in quotations.reply_conversations(docs).collect()}
+    assert found == {0: None, 2: None, 3: None, 8: None, 9: 8, 10: None, 11: 10, 12: 8, 13: 2, 14: 8}
+
+
 def test_scores_prefer_text_like_the_training_text(spark, corpus):
     line = "the cat sat on the mat and the dog ran. "
     rows = [(i, line * (3 + i % 4)) for i in range(40)] + [(100, line * 2), (101, "zq xj wv kk " * 7), (102, None)]

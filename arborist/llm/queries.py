@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arborist.llm import bpe, context_tree, line_frequency, line_runs, main_text, near_copies, neighbours, packing
-from arborist.llm import repeated_passages
+from arborist.llm import bpe, centroids, context_tree, line_frequency, line_runs, main_text, near_copies, neighbours
+from arborist.llm import packing, phrase_index, repeated_passages
+from arborist.llm.common import stored
 from arborist.sources.tables import read_table
 
 
@@ -64,3 +65,23 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document; one in seven, chosen by a checksum of the id, is held out."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
     return context_tree.score_documents(read_table(spark, folder, "documents"), F.coalesce(fold != 2, F.lit(True)))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is text of benchmark items, and of which items."""
+    index = stored(phrase_index.index_documents(read_table(spark, folder, "documents")), "phrase-index")
+    found = phrase_index.find_passages(index, read_table(spark, folder, "benchmark"), F.col("item_id"))
+    hit = F.aggregate(F.zip_with("ends", "starts", lambda e, s: e - s), F.lit(0).cast("long"), lambda n, x: n + x)
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("starts") > 0).alias("contaminated"),
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding and how tight the clusters are."""
+    return centroids.cluster_vectors(read_table(spark, folder, "embeddings"))

@@ -106,9 +106,10 @@ def gram_keys(word: str, counts: dict[str, int]) -> tuple[list[int], list[int]]:
     order = sorted(range(size - 1), key=lambda i: (counts[grams[i]], grams[i], i))
     first = sorted(order[:_PREFIX_GRAMS])
     left, right = pivots(first, [counts[grams[i]] for i in first])
-    # Equal grams rank alike, so all places of the last gram belong to the prefix.
+    # Equal grams rank from left to right. The two grams that an edit adds can push a pivot back
+    # behind copies of the last gram, so the next two copies also belong to the prefix.
     last = grams[order[_PREFIX_GRAMS - 1]]
-    places = set(first) | {i for i, gram in enumerate(grams) if gram == last}
+    places = first + [i for i in order[_PREFIX_GRAMS : _PREFIX_GRAMS + 2] if grams[i] == last]
     codes = [ord(c) for c in word]
     heads = list(accumulate(codes, _extend, initial=0))
     tails = list(accumulate(reversed(codes), _extend, initial=0))
@@ -134,18 +135,18 @@ def _extend(h: int, code: int) -> int:
 
 
 def _emit_keys(counts: dict[str, int]):
-    """Emit ``id, key, seeks`` for all keys of each word."""
+    """Emit ``word, n, key, seeks`` for all keys of each word."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1_000):
-            ids, keys, seeks = [], [], []
-            for number, word in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            rows, keys, seeks = [], [], []
+            for row, word in enumerate(batch.column(0).to_pylist()):
                 found, sought = gram_keys(word, counts)
                 keys += found + sought
-                ids += [number] * (len(found) + len(sought))
+                rows += [row] * (len(found) + len(sought))
                 seeks += [False] * len(found) + [True] * len(sought)
-            columns = [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(seeks, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "key", "seeks"])
+            columns = [c.take(pa.array(rows)) for c in batch.columns] + [pa.array(keys), pa.array(seeks)]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "key", "seeks"])
 
     return emit
 
@@ -156,19 +157,17 @@ def near_words(words: DataFrame) -> DataFrame:
     ``words`` has distinct words of at least four Latin letters with their counts, ``word, n``. There
     are at most 90 * 90 grams of such letters; their counts reach the driver and every task.
     """
-    named = words.select(F.xxhash64("word").alias("id"), "word", "n")
     grams = words.select("word").mapInArrow(_count_grams, "gram string, n long").groupBy("gram").agg(F.sum("n"))
-    emitted = named.select("id", "word").mapInArrow(
-        _emit_keys(dict(grams.collect())), "id long, key long, seeks boolean"
+    emitted = words.select("word", "n").mapInArrow(
+        _emit_keys(dict(grams.collect())), "word string, n long, key long, seeks boolean"
     )
     keys = stored(emitted, "gram-keys")
-    index = keys.where("not seeks").select("key", F.col("id").alias("other"))
-    met = keys.where("seeks").join(index, "key").where("id != other")
-    pairs = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    a = named.select(F.col("id").alias("a"), F.struct("word", "n").alias("x"))
-    b = named.select(F.col("id").alias("b"), F.struct("word", "n").alias("y"))
-    near = pairs.join(a, "a").join(b, "b").where(F.levenshtein("x.word", "y.word", 1) == 1)
-    both = near.select(F.explode(F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))))
+    x, y = F.struct("word", "n").alias("x"), F.struct("word", "n").alias("y")
+    met = keys.where("seeks").select("key", x).join(keys.where("not seeks").select("key", y), "key")
+    near = met.where(F.levenshtein("x.word", "y.word", 1) == 1)
+    # A pair can meet under several keys, and from both sides.
+    pairs = near.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    both = pairs.select(F.explode(F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))))
     return both.select(
         F.col("col.x.word").alias("word"), F.col("col.y.word").alias("near"), F.col("col.y.n").alias("near_n")
     )

@@ -6,37 +6,40 @@ a child one level before. An edge reached at several levels appears once per
 level; nothing is pruned with a visited set.
 
 Instead of a recursive query that enumerates every route, the edges are
-filtered and deduplicated once and stored, and each level is a semi-join of
-the stored edges with the previous level's children. A step depends only on
-the child and the level, so this yields exactly the distinct rows of the
-recursive definition. Every completed level is written to the checkpoint
-directory and recorded in a small progress table: the write cuts the lineage,
-and a restarted run with the same state folder resumes after the last
-completed level. A walk that still has rows beyond ``max_depth`` (a cycle, or a
-deeper graph than expected) raises :class:`WalkDepthError` instead of returning
-a truncated result.
+filtered and deduplicated once and stored, and each level joins the stored edges
+with the distinct concepts reached one level before. A step depends only on
+the concept and the level, so this yields exactly the distinct rows of the
+recursive definition.
+
+Edges that fit a broadcast are walked several levels per job, as one chain of
+joins, since a job's fixed cost is then most of the time. Larger graphs take one job per
+level. Every completed job is written to the checkpoint directory and recorded in
+a small progress table: the write cuts the lineage, and a restarted run with the same
+state folder resumes after the last stored level. A walk that still has rows beyond
+``max_depth`` (a cycle, or a deeper graph than expected) raises :class:`WalkDepthError`
+instead of returning a truncated result.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from arborist.operators.sizing import broadcast_if_small
+from arborist.operators.sizing import BROADCAST_BYTES, broadcast_if_small, total_bytes
 from arborist.operators.terms import THESAURUS
 from arborist.session import checkpoint_dir, input_fingerprint
+from arborist.sources.versions import read_if_present
 
 PARENT = "PAR"
 BROADER = "RB"
 STEP_KINDS = (PARENT, BROADER)
 DEFAULT_MAX_DEPTH = 100
-# Largest frontier, in rows, that is broadcast to the edge scan; larger ones are shuffled.
-BROADCAST_FRONTIER_ROWS = 2_000_000
+# Levels that one job walks when the edges fit a broadcast.
+LEVELS_PER_JOB = 8
 
 WALK_SCHEMA = StructType(
     [
@@ -56,8 +59,8 @@ UPWARD_WALK_SCHEMA = StructType(
 
 _PROGRESS_SCHEMA = StructType(
     [
-        StructField("level", IntegerType(), False),
-        StructField("rows", LongType(), False),
+        StructField("step", IntegerType(), False),
+        StructField("measure", LongType(), False),
         StructField("path", StringType(), False),
     ]
 )
@@ -82,90 +85,86 @@ def fresh_state_dir(spark: SparkSession, name: str) -> str:
 
 
 def _read_progress(spark: SparkSession, state_dir: str) -> dict[int, tuple[int, str]]:
-    try:
-        rows = spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{state_dir}/progress").collect()
-    except AnalysisException:
-        return {}
-    return {r.level: (r.rows, r.path) for r in rows}
+    """The measure and place of each stored step."""
+    done = read_if_present(spark, f"{state_dir}/progress", _PROGRESS_SCHEMA)
+    return {r.step: (r.measure, r.path) for r in done.collect()} if done else {}
 
 
-def _record_progress(spark: SparkSession, state_dir: str, level: int, rows: int, path: str) -> None:
-    spark.createDataFrame([(level, rows, path)], _PROGRESS_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{state_dir}/progress")
+def _store(spark: SparkSession, state_dir: str, step: int, df: DataFrame, measure: Column) -> tuple[int, str]:
+    """Write a step, note it as done and return the aggregate ``measure`` of its rows (0 without rows) and its place."""
+    path = f"{state_dir}/step-{step:04d}-{uuid.uuid4().hex[:8]}"
+    seen = Observation()
+    df.observe(seen, measure.alias("measure")).write.parquet(path)
+    found = seen.get.get("measure") or 0
+    note = spark.createDataFrame([(step, found, path)], _PROGRESS_SCHEMA)
+    note.coalesce(1).write.mode("append").parquet(f"{state_dir}/progress")
+    return found, path
 
 
-def _stored(
-    spark: SparkSession,
-    state_dir: str,
-    progress: dict[int, tuple[int, str]],
-    step: int,
-    build: Callable[[], DataFrame],
-    schema: StructType,
-) -> tuple[DataFrame, int]:
-    """Materialise ``build()`` once per state folder and return the stored copy."""
-    if step in progress:
-        rows, path = progress[step]
-    else:
-        path = f"{state_dir}/step-{step:04d}-{uuid.uuid4().hex[:8]}"
-        build().select(*schema.fieldNames()).write.parquet(path)
-        rows = spark.read.schema(schema).parquet(path).count()
-        _record_progress(spark, state_dir, step, rows, path)
-        progress[step] = (rows, path)
-    return spark.read.schema(schema).parquet(path), rows
+def _following_levels(nodes: DataFrame, edges: DataFrame, level: int, levels: int) -> DataFrame:
+    """The edges met on ``levels`` levels from ``level`` on, starting at the distinct ``nodes``.
+
+    ``nodes`` has ``start`` and perhaps a column that tells walks apart; ``edges`` has ``start, end``.
+    The distinct nodes of a level are shuffled once and read by all later levels.
+    """
+    kept = [F.col(c) for c in nodes.columns if c != "start"]
+    reached = [nodes.withColumn("level", F.lit(level))]
+    for ahead in range(1, levels):
+        nodes = nodes.join(edges, "start").select(*kept, F.col("end").alias("start")).distinct()
+        reached.append(nodes.withColumn("level", F.lit(level + ahead)))
+    return reduce(DataFrame.unionByName, reached).join(edges, "start").select(*kept, "start", "end", "level")
 
 
 def run_levels(
     spark: SparkSession,
     state_dir: str,
-    first_level: Callable[[], DataFrame],
-    next_level: Callable[[DataFrame, int, int], DataFrame],
+    first_level: DataFrame,
+    edges: DataFrame,
     schema: StructType,
     max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
-    """Drive a level-by-level walk and return all its levels.
+    """Walk ``edges`` (``start, end``, distinct) level by level and return all levels in ``schema``.
 
-    ``first_level()`` builds level 1 and ``next_level(previous, rows, level)``
-    builds ``level`` from the stored previous level and its row count. The loop
-    stops at the first empty level and raises :class:`WalkDepthError` when level
-    ``max_depth + 1`` is not empty.
+    ``first_level`` has the distinct rows of level 1 without their level: the two ends of an edge,
+    last the one to go on from, perhaps after a column that tells walks apart. Stops at the first empty
+    level and raises :class:`WalkDepthError` when level ``max_depth + 1`` is not empty.
     """
+    *tags, begin, end, level_col = schema.fieldNames()
     progress = _read_progress(spark, state_dir)
-    paths: list[str] = []
-    previous: DataFrame | None = None
-    previous_rows = 0
-    level = 1
-    while True:
-        if level == 1:
-            build = first_level
-        else:
-            prev_df, prev_rows, this_level = previous, previous_rows, level
+    if 0 not in progress:
+        progress[0] = _store(spark, state_dir, 0, edges, total_bytes(edges))
+    edge_bytes, edge_path = progress[0]
+    edges = spark.read.schema(edges.schema).parquet(edge_path)
+    small = edge_bytes <= BROADCAST_BYTES
+    edges, levels_per_job = (F.broadcast(edges), LEVELS_PER_JOB) if small else (edges, 1)
 
-            def build(prev_df=prev_df, prev_rows=prev_rows, this_level=this_level):
-                return next_level(prev_df, prev_rows, this_level)
+    def nodes_after(rows: DataFrame) -> DataFrame:
+        return rows.select(*tags, F.col(end).alias("start")).distinct()
 
-        current, rows = _stored(spark, state_dir, progress, level, build, schema)
-        if rows == 0:
+    deepest, paths, step = 0, [], 1
+    while True:
+        until = min(deepest + levels_per_job, max_depth + 1)
+        if step not in progress:
+            if step == 1:
+                rows = first_level.withColumn(level_col, F.lit(1))
+                if until > 1:
+                    more = _following_levels(nodes_after(first_level), edges, 2, until - 1)
+                    rows = rows.unionByName(more.withColumnsRenamed({"start": begin, "end": end}))
+            else:
+                last = spark.read.schema(schema).parquet(paths[-1]).where(F.col(level_col) == deepest)
+                nodes = nodes_after(last) if small else broadcast_if_small(nodes_after(last))
+                rows = _following_levels(nodes, edges, deepest + 1, until - deepest)
+                rows = rows.withColumnsRenamed({"start": begin, "end": end})
+            progress[step] = _store(spark, state_dir, step, rows, F.max(level_col).cast("long"))
+        reached, path = progress[step]
+        if reached > max_depth:
+            raise WalkDepthError(f"walk has rows at level {reached}, beyond the bound of {max_depth} levels")
+        if reached:
+            paths.append(path)
+        if reached < until:
             break
-        if level > max_depth:
-            raise WalkDepthError(
-                f"walk has rows at level {level}, beyond the bound of {max_depth} levels"
-            )
-        paths.append(progress[level][1])
-        previous, previous_rows = current, rows
-        level += 1
-    if paths:
-        return spark.read.schema(schema).parquet(*paths)
-    return spark.createDataFrame([], schema)
-
-
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_FRONTIER_ROWS else df
-
-
-_EDGE_SCHEMA = StructType(
-    [StructField("cui1", StringType(), True), StructField("cui2", StringType(), True)]
-)
+        deepest, step = reached, step + 1
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def step_edges(relations: DataFrame, sab: str = THESAURUS, kinds=STEP_KINDS) -> DataFrame:
@@ -200,34 +199,13 @@ def walk_descendants(
     seed_edges = relations.where(
         (F.col("sab") == sab) & (F.col("rel") == PARENT) & (F.col("cui1") == seed)
     )
-    edges = store_step_edges(spark, state, relations, sab)
-
-    def first() -> DataFrame:
-        return (
-            seed_edges.select(F.col("cui2").alias("parent_cui"), F.lit(seed).alias("child_cui"))
-            .distinct()
-            .select("parent_cui", "child_cui", F.lit(1).cast("int").alias("level"))
-        )
-
-    def step(previous: DataFrame, rows: int, level: int) -> DataFrame:
-        frontier = previous.select(F.col("child_cui").alias("cui2")).distinct()
-        reached = edges.join(_maybe_broadcast(frontier, rows), "cui2", "left_semi")
-        return reached.select(
-            F.col("cui2").alias("parent_cui"),
-            F.col("cui1").alias("child_cui"),
-            F.lit(level).cast("int").alias("level"),
-        )
+    first = seed_edges.select(F.col("cui2").alias("parent_cui"), F.lit(seed).alias("child_cui")).distinct()
+    return run_levels(spark, state, first, downward_edges(relations, sab), WALK_SCHEMA, max_depth)
 
-    return run_levels(spark, state, first, step, WALK_SCHEMA, max_depth)
 
-
-def store_step_edges(
-    spark: SparkSession, state_dir: str, relations: DataFrame, sab: str = THESAURUS
-) -> DataFrame:
-    """Filter and deduplicate the walk's edges once and return the stored copy."""
-    progress = _read_progress(spark, state_dir)
-    edges, _ = _stored(spark, state_dir, progress, 0, lambda: step_edges(relations, sab), _EDGE_SCHEMA)
-    return edges
+def downward_edges(relations: DataFrame, sab: str = THESAURUS) -> DataFrame:
+    """The distinct steps of a walk from parents to children: ``start, end``."""
+    return step_edges(relations, sab).select(F.col("cui2").alias("start"), F.col("cui1").alias("end"))
 
 
 def walk_ancestors(
@@ -244,29 +222,9 @@ def walk_ancestors(
     """
     spark = relations.sparkSession
     state = state_dir or fresh_state_dir(spark, "ancestors")
-    edges = store_step_edges(spark, state, relations, sab)
-
-    def first() -> DataFrame:
-        return (
-            edges
-            .where(F.col("cui1") == seed)
-            .select(
-                F.col("cui1").alias("child_cui"),
-                F.col("cui2").alias("parent_cui"),
-                F.lit(1).cast("int").alias("level"),
-            )
-        )
-
-    def step(previous: DataFrame, rows: int, level: int) -> DataFrame:
-        frontier = previous.select(F.col("parent_cui").alias("cui1")).distinct()
-        reached = edges.join(_maybe_broadcast(frontier, rows), "cui1", "left_semi")
-        return reached.select(
-            F.col("cui1").alias("child_cui"),
-            F.col("cui2").alias("parent_cui"),
-            F.lit(level).cast("int").alias("level"),
-        )
-
-    return run_levels(spark, state, first, step, UPWARD_WALK_SCHEMA, max_depth)
+    edges = step_edges(relations, sab).select(F.col("cui1").alias("start"), F.col("cui2").alias("end"))
+    first = edges.where(F.col("start") == seed).select(F.col("start").alias("child_cui"), F.col("end").alias("parent_cui"))
+    return run_levels(spark, state, first, edges, UPWARD_WALK_SCHEMA, max_depth)
 
 
 def multi_seed_walk(
@@ -278,42 +236,21 @@ def multi_seed_walk(
 ) -> DataFrame:
     """Run the descendant walk from every seed at once, tagging rows with their seed.
 
-    ``seeds`` has one column ``seed``. The frontier is keyed by ``(seed, cui)``
-    and joined with the stored edges on the concept, so all walks share one
-    job per level. Returns ``seed, parent_cui, child_cui, level``.
+    ``seeds`` has one column ``seed``. Reached concepts are keyed by ``(seed, cui)``
+    and joined with the stored edges on the concept, so all walks share their
+    jobs. Returns ``seed, parent_cui, child_cui, level``.
     """
     spark = relations.sparkSession
     state = state_dir or fresh_state_dir(spark, "multi-seed")
-    edges = store_step_edges(spark, state, relations, sab)
     seed_set = seeds.select(F.col("seed").cast("string").alias("cui1")).distinct()
-
-    def first() -> DataFrame:
-        own = relations.where(
-            (F.col("sab") == sab)
-            & (F.col("rel") == PARENT)
-            & F.col("cui1").isNotNull()
-        ).select("cui1", "cui2")
-        return (
-            own.join(seed_set, "cui1", "left_semi")
-            .select(
-                F.col("cui1").alias("seed"),
-                F.col("cui2").alias("parent_cui"),
-                F.col("cui1").alias("child_cui"),
-            )
-            .distinct()
-            .withColumn("level", F.lit(1).cast("int"))
-        )
-
-    def step(previous: DataFrame, rows: int, level: int) -> DataFrame:
-        frontier = previous.select("seed", F.col("child_cui").alias("cui2")).distinct()
-        return frontier.join(edges, "cui2", "inner").select(
-            "seed",
-            F.col("cui2").alias("parent_cui"),
-            F.col("cui1").alias("child_cui"),
-            F.lit(level).cast("int").alias("level"),
-        )
-
-    return run_levels(spark, state, first, step, SEEDED_WALK_SCHEMA, max_depth)
+    own = relations.where((F.col("sab") == sab) & (F.col("rel") == PARENT) & F.col("cui1").isNotNull())
+    first = (
+        own.select("cui1", "cui2")
+        .join(seed_set, "cui1", "left_semi")
+        .select(F.col("cui1").alias("seed"), F.col("cui2").alias("parent_cui"), F.col("cui1").alias("child_cui"))
+        .distinct()
+    )
+    return run_levels(spark, state, first, downward_edges(relations, sab), SEEDED_WALK_SCHEMA, max_depth)
 
 
 def label_edges(edges: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -321,8 +258,8 @@ def label_edges(edges: DataFrame, lookup: DataFrame) -> DataFrame:
 
     Each end is left-joined on ``cui``, so an end with several lookup rows
     multiplies the edge and an end with none gets NULL labels. Returns distinct
-    rows, unsorted. The lookup is broadcast when its count is within
-    :data:`~arborist.operators.sizing.LABEL_BROADCAST_ROWS`, so the walk's
+    rows, unsorted. The lookup is broadcast when its size is within
+    :data:`~arborist.operators.sizing.BROADCAST_BYTES`, so the walk's
     edges are not shuffled for labelling.
     """
     lookup = broadcast_if_small(lookup.select("cui", "dui", "term", "treenum"))

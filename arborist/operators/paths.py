@@ -45,8 +45,8 @@ def ancestor_closure(nodes: DataFrame, descriptors: DataFrame, carry: tuple[str,
     sits there. One-segment nodes have no rows. No deduplication. Node columns
     named in ``carry`` are passed through after the closure columns.
 
-    The headings are broadcast when their count is within
-    :data:`~arborist.operators.sizing.LABEL_BROADCAST_ROWS`, so the expanded
+    The headings are broadcast when their size is within
+    :data:`~arborist.operators.sizing.BROADCAST_BYTES`, so the expanded
     prefixes (nodes times depth, the largest table here) are never shuffled.
     """
     targets = nodes.select(

@@ -1,26 +1,38 @@
-"""Broadcasting a join side only when its measured row count is within a bound.
+"""Broadcasting a join side only when its measured size is within a bound.
 
 Label tables (headings per path, the concept lookup) grow with the thesaurus,
 not with the rows being labelled, so they are normally small enough to ship to
 every task; the large side then needs no shuffle at all, and a hot key on it
-(a top-level path every node passes through) cannot overload one task. The
-count is taken before choosing, so a thesaurus larger than the bound falls back
-to a shuffled join, where adaptive execution splits skewed partitions.
+(a top-level path every node passes through) cannot overload one task. The size
+is taken in bytes before choosing, since a name can be several KB long. A table
+beyond the bound is joined by shuffling, where adaptive execution splits skewed
+partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+# Largest table, in bytes as measured here, that is broadcast.
+BROADCAST_BYTES = 128 << 20
+# What a row and a field take in memory besides their text.
+_ROW_BYTES, _FIELD_BYTES = 32, 12
+
 
-# Largest label table, in rows, that is broadcast (about 100 MB of short strings).
-LABEL_BROADCAST_ROWS = 1_000_000
+def total_bytes(df: DataFrame) -> Column:
+    """The size of the rows of ``df`` in memory, as an aggregate; NULL without rows."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, StringType)]
+    return F.sum(reduce(add, texts, F.lit(_ROW_BYTES + _FIELD_BYTES * len(df.columns)).cast("long")))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = LABEL_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df``.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its rows take at most ``max_bytes``, else ``df``.
 
-    Counts ``df`` (cheap when it is a stored table, whose files record their
-    row counts).
+    Measures ``df``, so pass a stored table or one that is cheap to compute.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if (df.agg(total_bytes(df)).first()[0] or 0) <= max_bytes else df

@@ -326,7 +326,7 @@ def multi_seed_walk_job(spark: SparkSession, folder: str, max_depth: int = DEFAU
         .distinct()
     )
     state = snapshot_walk_state(spark, t.relations, "multi-seed", max_depth, file_versions(spark, t.atoms))
-    return multi_seed_walk(t.relations, seeds, max_depth, state).distinct()
+    return multi_seed_walk(t.relations, seeds, max_depth, state)
 
 
 def parent_edge_closure_job(spark: SparkSession, folder: str) -> DataFrame:

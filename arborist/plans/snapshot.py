@@ -1,4 +1,4 @@
-"""Scheduled builds over one vocabulary snapshot, exports and incremental refresh.
+"""Scheduled builds over one vocabulary snapshot, and exports.
 
 * :func:`vocabulary_build` writes the lookup, closure, path-level and walk
   tables from one snapshot. The four tables are written into a staging folder
@@ -6,9 +6,6 @@
   names the folder, so readers (:func:`read_published`) see all four or none.
 * :func:`export_closure_by_top` writes the closure as one folder per top-level
   tree, replacing earlier output of the same trees only.
-* :func:`store_closure_state` and :func:`refresh_custom_closure` keep a stored
-  closure current when curated rows arrive: only the curated rows under the
-  headings the new rows touch are recomputed and replaced.
 """
 
 from __future__ import annotations
@@ -19,25 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from arborist.functions.paths import ordinal_path, top_segment
-from arborist.operators.graft import graft_terms
+from arborist.functions.paths import top_segment
 from arborist.operators.graph import DEFAULT_MAX_DEPTH, LABELLED_WALK_ORDER
-from arborist.operators.numbering import number_within_groups
-from arborist.operators.paths import PATH_LEVEL_ORDER, ancestor_closure
-from arborist.operators.terms import CUSTOM_TAG, DESCRIPTOR_TAG, SUPPLEMENTAL_TAG, WIDE_SCOPE
+from arborist.operators.paths import PATH_LEVEL_ORDER
 from arborist.plans.hierarchy import (
     DISEASE_CATEGORY_SEED,
     build_closure,
     build_concept_lookup,
     build_labelled_walk,
     build_path_levels,
-    closure_descriptors,
-    closure_waiting_terms,
-    curated_terms,
 )
-from arborist.plans.jobs import publish, snapshot_walk_state, table_folder
+from arborist.plans.jobs import publish, snapshot_walk_state
 from arborist.session import input_fingerprint, new_run_id, output_dir
-from arborist.sources.sinks import read_written, write_and_read
+from arborist.sources.sinks import write_and_read
 from arborist.sources.tables import VocabularyTables, load_vocabulary
 
 BUILD_TABLES = ("concept_lookup", "ancestor_closure", "path_levels", "labelled_descendant_walk")
@@ -143,143 +134,12 @@ def closure_export_by_top_job(spark: SparkSession, folder: str) -> DataFrame:
     return export_closure_by_top(closure, target)
 
 
-# Incremental refresh of curated closure rows.
-
-REFRESH_BUCKETS = 64
-
-
-def _parent_bucket(code) -> F.Column:
-    return F.pmod(F.xxhash64(code), F.lit(REFRESH_BUCKETS)).cast("int")
-
-
-def _custom_closure(descriptors: DataFrame, supp_counts: DataFrame, curated: DataFrame, tag: str) -> DataFrame:
-    """Closure rows of curated terms, numbered after each heading row's supplemental terms."""
-    d = descriptors.select(
-        F.col("dui").alias("g_dui"), F.col("term").alias("g_term"), F.col("treenum").alias("g_treenum")
-    )
-    t = curated.select(
-        F.col("childdui").alias("child_dui"),
-        F.col("parentdui").alias("parent_dui"),
-        F.col("suppterm").alias("child_term"),
-    )
-    matched = t.join(d, t["parent_dui"] == d["g_dui"], "inner")
-    numbered = number_within_groups(
-        matched,
-        ["g_dui", "g_term", "g_treenum"],
-        [F.col("child_dui").asc_nulls_last(), F.col("child_term").asc_nulls_last()],
-        "rank",
-    )
-    keys = [
-        numbered["g_dui"].eqNullSafe(supp_counts["dui"]),
-        numbered["g_term"].eqNullSafe(supp_counts["term"]),
-        numbered["g_treenum"] == supp_counts["treenum"],
-    ]
-    offset = F.coalesce(supp_counts["supp_terms"], F.lit(0))
-    grafted = numbered.join(supp_counts, keys, "left").select(
-        F.col("child_dui").alias("dui"),
-        F.col("child_term").alias("term"),
-        ordinal_path("g_treenum", (offset + F.col("rank")).cast("int")).alias("treenum"),
-        F.lit(tag).alias("termtype"),
-        _parent_bucket(F.col("g_dui")).alias("bucket"),
-    )
-    return ancestor_closure(grafted, descriptors, carry=("bucket",))
-
-
-def store_closure_state(tables: VocabularyTables, root: str, custom_tag: str = CUSTOM_TAG) -> None:
-    """Write a closure that can later be refreshed: headings, supplemental counts, rows.
-
-    The closure rows are partitioned by term type and by a hash bucket of the
-    heading code the term hangs under, so curated rows of one heading can be
-    replaced without touching the others.
-    """
-    base = root.rstrip("/")
-    descriptors = write_and_read(closure_descriptors(tables, WIDE_SCOPE), f"{base}/descriptors")
-    waiting = closure_waiting_terms(tables, WIDE_SCOPE, custom_tag)
-    supp = waiting.where(F.col("termtype") == SUPPLEMENTAL_TAG)
-    grafted_supp = graft_terms(descriptors, supp)
-    counts = (
-        supp.join(descriptors, supp["parent_dui"] == descriptors["dui"], "inner")
-        .groupBy(descriptors["dui"], descriptors["term"], descriptors["treenum"])
-        .agg(F.count(F.lit(1)).alias("supp_terms"))
-    )
-    write_and_read(counts, f"{base}/supp_counts")
-    desc_nodes = descriptors.select("dui", "term", "treenum", F.lit(DESCRIPTOR_TAG).alias("termtype"))
-    fixed = ancestor_closure(desc_nodes.unionByName(grafted_supp), descriptors).withColumn(
-        "bucket", _parent_bucket(F.col("target_dui"))
-    )
-    supp_counts = read_written(tables.atoms.sparkSession, f"{base}/supp_counts")
-    custom = _custom_closure(descriptors, supp_counts, curated_terms(tables.extensions), custom_tag)
-    fixed.unionByName(custom).write.partitionBy("termtype", "bucket").parquet(f"{base}/closure")
-
-
-def refresh_custom_closure(
-    spark: SparkSession,
-    root: str,
-    current_extensions: DataFrame,
-    new_rows: DataFrame,
-    custom_tag: str = CUSTOM_TAG,
-) -> DataFrame:
-    """Replace the curated rows under headings touched by ``new_rows``; return all curated rows.
-
-    ``current_extensions`` holds every curated row now known (``new_rows``
-    included). Curated rows whose parent falls in a touched bucket are
-    regrafted from the stored headings and supplemental counts, so siblings
-    renumbered by a new row are rewritten too; other buckets and the heading
-    and supplemental rows are left unchanged.
-    """
-    base = root.rstrip("/")
-    descriptors = read_written(spark, f"{base}/descriptors")
-    supp_counts = read_written(spark, f"{base}/supp_counts")
-    touched = (
-        new_rows.where(F.col("parentdui").isNotNull())
-        .select(_parent_bucket(F.col("parentdui")).alias("bucket"))
-        .distinct()
-    )
-    affected = curated_terms(current_extensions).withColumn("bucket", _parent_bucket(F.col("parentdui")))
-    affected = affected.join(touched, "bucket", "left_semi").drop("bucket")
-    refreshed = _custom_closure(descriptors, supp_counts, affected, custom_tag)
-    staged = f"{base}/staged/{new_run_id()}"
-    refreshed.write.parquet(staged)
-    (
-        spark.read.schema(refreshed.schema)
-        .parquet(staged)
-        .select(*_STORED_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("termtype", "bucket")
-        .parquet(f"{base}/closure")
-    )
-    return read_custom_closure(spark, root, custom_tag)
-
-
-_STORED_COLUMNS = (
-    "target_dui", "term", "target_treenum", "parent_treenum", "parent_dui", "parent_term", "termtype", "bucket",
-)
-
-
-def read_custom_closure(spark: SparkSession, root: str, custom_tag: str = CUSTOM_TAG) -> DataFrame:
-    """The curated-term rows of a stored closure, in closure column order."""
-    stored = spark.read.parquet(f"{root.rstrip('/')}/closure").where(F.col("termtype") == custom_tag)
-    return stored.select(
-        "target_dui", "term", "target_treenum", "termtype", "parent_treenum", "parent_dui", "parent_term"
-    )
-
-
-def closure_state_folder(spark: SparkSession, tables: VocabularyTables) -> str:
-    """A fresh folder for a refreshable closure of this snapshot."""
-    return table_folder(spark, "closure_state", f"{snapshot_id(tables)}-{new_run_id()}")
-
-
 __all__ = [
     "BUILD_TABLES",
     "closure_export_by_top_job",
-    "closure_state_folder",
     "export_closure_by_top",
-    "read_custom_closure",
     "read_published",
-    "refresh_custom_closure",
     "snapshot_id",
-    "store_closure_state",
     "vocabulary_build",
     "vocabulary_build_job",
 ]

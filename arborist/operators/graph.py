@@ -25,7 +25,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -93,9 +93,8 @@ def _read_progress(spark: SparkSession, state_dir: str) -> dict[int, tuple[int,
 def _store(spark: SparkSession, state_dir: str, step: int, df: DataFrame, measure: Column) -> tuple[int, str]:
     """Write a step, note it as done and return the aggregate ``measure`` of its rows (0 without rows) and its place."""
     path = f"{state_dir}/step-{step:04d}-{uuid.uuid4().hex[:8]}"
-    seen = Observation()
-    df.observe(seen, measure.alias("measure")).write.parquet(path)
-    found = seen.get.get("measure") or 0
+    df.write.parquet(path)
+    found = spark.read.schema(df.schema).parquet(path).agg(measure).first()[0] or 0
     note = spark.createDataFrame([(step, found, path)], _PROGRESS_SCHEMA)
     note.coalesce(1).write.mode("append").parquet(f"{state_dir}/progress")
     return found, path
@@ -196,13 +195,16 @@ def walk_descendants(
     """
     spark = relations.sparkSession
     state = state_dir or fresh_state_dir(spark, "descendants")
-    seed_edges = relations.where(
-        (F.col("sab") == sab) & (F.col("rel") == PARENT) & (F.col("cui1") == seed)
-    )
-    first = seed_edges.select(F.col("cui2").alias("parent_cui"), F.lit(seed).alias("child_cui")).distinct()
+    first = seed_edges(relations, seed, sab)
     return run_levels(spark, state, first, downward_edges(relations, sab), WALK_SCHEMA, max_depth)
 
 
+def seed_edges(relations: DataFrame, seed: str, sab: str = THESAURUS) -> DataFrame:
+    """Level 1 of a descendant walk: the distinct ``PAR`` edges of the seed, also one whose parent is NULL."""
+    own = relations.where((F.col("sab") == sab) & (F.col("rel") == PARENT) & (F.col("cui1") == seed))
+    return own.select(F.col("cui2").alias("parent_cui"), F.lit(seed).alias("child_cui")).distinct()
+
+
 def downward_edges(relations: DataFrame, sab: str = THESAURUS) -> DataFrame:
     """The distinct steps of a walk from parents to children: ``start, end``."""
     return step_edges(relations, sab).select(F.col("cui2").alias("start"), F.col("cui1").alias("end"))

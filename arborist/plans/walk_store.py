@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arborist.operators.graph import DEFAULT_MAX_DEPTH, WalkDepthError, downward_edges, seed_edges, walk_descendants
-from arborist.operators.sizing import broadcast_if_small
 from arborist.session import checkpoint_path
 from arborist.sources.change_log import ChangeLog, net_changes
 from arborist.sources.sinks import store_keys
@@ -44,9 +43,8 @@ def open_walk_store(
 def _turned(walk: DataFrame, earlier: DataFrame | None, latest: DataFrame) -> DataFrame:
     """Concepts and levels that the ``latest`` changes made reached (``turn`` is 1) or unreached (-1)."""
     place = ["child_cui", "level"]
-    concerned = latest.groupBy(*place).agg(F.sum("copies").alias("now"))
-    # Stored once: the walk is matched with it, and so are the changes of earlier rounds.
-    concerned = broadcast_if_small(store_keys(concerned, "changed-support"))
+    # Spark broadcasts a stored table by its file size, so the walk is only shuffled for large changes.
+    concerned = store_keys(latest.groupBy(*place).agg(F.sum("copies").alias("now")), "changed-support")
     known = _signed(walk, 1).select(*place, "copies")
     if earlier is not None:
         known = known.unionByName(earlier.select(*place, "copies"))
@@ -71,7 +69,7 @@ def update_walk(
     first = seed_edges(relations, seed).withColumn("level", F.lit(1))
     changes = _signed(first, 1).unionByName(_signed(walk.where("level = 1"), -1))
     reached = walk.select(F.col("child_cui").alias("start"), "level").join(
-        broadcast_if_small(edge_changes.select("start").distinct()), "start", "left_semi"
+        edge_changes.select("start"), "start", "left_semi"
     )
     below = lambda rows, copies: rows.select(
         F.col("start").alias("parent_cui"), F.col("end").alias("child_cui"), (F.col("level") + 1).alias("level"), copies
@@ -88,7 +86,7 @@ def update_walk(
         earlier = spark.read.schema(changes.schema).parquet(*paths) if paths else None
         paths.append(path)
         turned = _turned(walk, earlier, latest).where(F.col("level") <= max_depth)
-        turned = broadcast_if_small(store_keys(turned.withColumnRenamed("child_cui", "start"), "turned-concepts"))
+        turned = store_keys(turned.withColumnRenamed("child_cui", "start"), "turned-concepts")
         changes = below(edges.join(turned, "start"), F.col("turn").alias("copies"))
     every = spark.read.schema(changes.schema).parquet(*paths) if paths else changes
     net = store_keys(net_changes(every), "walk-changes")

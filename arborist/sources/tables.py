@@ -17,9 +17,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from arborist.sources.csv_records import read_csv_columns
+
 
 def _strings(*names: str) -> list[StructField]:
     return [StructField(n, StringType(), True) for n in names]
@@ -97,31 +98,37 @@ def load_vocabulary(spark: SparkSession, folder: str, curated_csv: str | None =
     return VocabularyTables(atoms, positions, relations, curated)
 
 
+# The column that each table is clustered by; all joins between them use concept ids.
+CLUSTER_COLUMNS = {"atoms": "cui", "positions": "cui", "relations": "cui1"}
+
+
+def cluster_vocabulary(tables: VocabularyTables, database: str, buckets: int) -> VocabularyTables:
+    """Store a snapshot as tables of ``database`` that are clustered by concept, and return these.
+
+    Names, positions and edges of a concept lie in buckets of the same number, so joins on
+    the concept need no shuffle. Worth its cost when several jobs read one snapshot. Use as many
+    ``buckets`` as make each a few hundred MB, the same for all snapshots. Fails if the tables exist.
+    """
+    spark = tables.atoms.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, column in CLUSTER_COLUMNS.items():
+        # Rows come to the writing task of their bucket, so a bucket is one file.
+        rows = getattr(tables, name).repartition(buckets, column)
+        rows.write.bucketBy(buckets, column).sortBy(column).saveAsTable(f"`{database}`.{name}")
+    return load_clustered_vocabulary(spark, database, tables.extensions)
+
+
+def load_clustered_vocabulary(spark: SparkSession, database: str, extensions: DataFrame) -> VocabularyTables:
+    """A snapshot stored by :func:`cluster_vocabulary`, with curated terms from elsewhere."""
+    return VocabularyTables(*[spark.table(f"`{database}`.{name}") for name in CLUSTER_COLUMNS], extensions)
+
+
 def read_extensions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a curated term file written as CSV.
+    """Read curated term files written as CSV, each in as many tasks as its size allows.
 
-    The file has a header row (any letter case), may use CRLF line endings,
+    A file has a header row (any letter case), may use CRLF line endings,
     quoted fields with commas, doubled quotes and line breaks. Every column is
-    read as a string, only empty fields become NULL, and columns are picked by
-    name so their order in the file does not matter. A line break inside a
-    quoted field is read as ``\n`` whatever the file's line endings. A ``submitted_at`` column,
-    when present, is kept as a string; missing columns become NULL.
+    read as a string and kept as written, only empty fields become NULL, and columns
+    are picked by name so their order in the file does not matter. Missing columns become NULL.
     """
-    raw = spark.read.csv(
-        path,
-        header=True,
-        multiLine=True,
-        quote='"',
-        escape='"',
-        inferSchema=False,
-        enforceSchema=False,
-    )
-    by_lower = {c.strip().lower(): c for c in raw.columns}
-    wanted = list(EXTENSION_COLUMNS) + (["submitted_at"] if "submitted_at" in by_lower else [])
-    cols = []
-    for name in wanted:
-        if name in by_lower:
-            cols.append(F.col(f"`{by_lower[name]}`").cast("string").alias(name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(name))
-    return raw.select(*cols)
+    return read_csv_columns(spark, path, (*EXTENSION_COLUMNS, "submitted_at"))

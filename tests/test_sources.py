@@ -27,7 +27,7 @@ def test_csv_keeps_commas_quotes_and_line_breaks(spark, scratch):
     )
     got = {r.childdui: r for r in read_extensions_csv(spark, path).collect()}
     assert got["E900417"].suppterm == "Sneeze, lunar"
-    assert got["E900417"].rationale == 'Said "broad", on\ntwo lines'
+    assert got["E900417"].rationale == 'Said "broad", on\r\ntwo lines'
     assert got["E900418"].suppterm == "NA" and got["E900418"].parentterm is None
 
 

@@ -27,6 +27,7 @@ from arborist.plans.hierarchy import (
 )
 from arborist.plans.jobs import snapshot_walk_state, publish, table_folder
 from arborist.session import new_run_id
+from arborist.sources.sinks import store_keys
 from arborist.sources.tables import TABLE_NAMES, file_versions, load_vocabulary, read_table, table_path
 from arborist.sources.versions import result_place
 
@@ -38,8 +39,6 @@ CATEGORY_NAME_KIND = "HT"
 SUBTREE_ROOT = "C04"
 # Word searched in curated rationales.
 RATIONALE_WORD = "note"
-# Folds used to cross-fit suggestions learned from the mapping edges themselves.
-SUGGESTION_FOLDS = 5
 
 
 # Tree shape from paths.
@@ -375,12 +374,12 @@ def curated_parent_suggestion_job(spark: SparkSession, folder: str) -> DataFrame
         .join(headings.withColumnRenamed("cui", "cui2"), "cui2", "inner")
         .select("text", "label")
     )
-    examples = by_name.unionByName(by_mapping).withColumn("fold", F.lit(suggest.NO_FOLD))
+    examples = by_name.unionByName(by_mapping)
     curated = t.extensions.where(F.col("childdui").isNotNull())
     queries = curated.select(
         F.col("childdui").alias("id"),
         F.concat_ws(" ", "suppterm", "rationale").alias("text"),
-        F.lit(0).alias("fold"),
+        F.lit(None).cast("array<string>").alias("own"),
     )
     suggested = suggest.suggest_labels(queries, suggest.word_votes(examples))
     declared = curated.select(F.col("childdui").alias("id"), F.col("parentdui").alias("label")).distinct()
@@ -401,24 +400,19 @@ def mapping_pairs(relations: DataFrame) -> DataFrame:
 def supplemental_heading_suggestion_job(spark: SparkSession, folder: str) -> DataFrame:
     """Suggest the heading each supplemental concept should be mapped from.
 
-    Votes are learned from the names of supplemental concepts and the
-    headings their mapping edges point to, cross-fitted over
-    ``SUGGESTION_FOLDS`` folds of the concepts: a concept is scored by votes
-    learned without its own edges. ``already_mapped`` tells whether the
-    suggested heading is one it is mapped from today.
+    Votes are learned from the names of supplemental concepts and the headings their
+    mapping edges point to. A concept is scored without its own edges.
+    ``already_mapped`` tells whether the suggested heading is one it is mapped from today.
     """
     t = load_vocabulary(spark, folder)
-    names_of = t.atoms.where(
-        (F.col("sab") == THESAURUS) & (F.col("tty") == "NM") & F.col("str").isNotNull()
-    ).select(F.col("cui").alias("cui1"), F.col("str").alias("text"))
+    named = t.atoms.where((F.col("sab") == THESAURUS) & (F.col("tty") == "NM") & F.col("str").isNotNull())
+    # All names of a concept are one text, so that it counts once.
+    texts = named.groupBy(F.col("cui").alias("cui1")).agg(F.array_join(F.sort_array(F.collect_set("str")), " ").alias("text"))
     edges = mapping_pairs(t.relations)
-    examples = edges.join(names_of, "cui1", "inner").select(
-        "text", F.col("cui2").alias("label"), suggest.fold_of("cui1", SUGGESTION_FOLDS).alias("fold")
-    )
-    queries = names_of.select(
-        F.col("cui1").alias("id"), "text", suggest.fold_of("cui1", SUGGESTION_FOLDS).alias("fold")
-    )
-    suggested = suggest.suggest_labels(queries, suggest.word_votes(examples, SUGGESTION_FOLDS))
+    own = edges.groupBy("cui1").agg(F.collect_set("cui2").alias("own"))
+    queries = store_keys(texts.join(own, "cui1", "left").withColumnRenamed("cui1", "id"), "supplemental-names")
+    examples = queries.select("text", F.explode("own").alias("label"))
+    suggested = suggest.suggest_labels(queries, suggest.word_votes(examples))
     mapped = edges.select(F.col("cui1").alias("id"), F.col("cui2").alias("label"), F.lit(True).alias("hit"))
     return suggested.join(mapped, ["id", "label"], "left").select(
         F.col("id").alias("cui"),

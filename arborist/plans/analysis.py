@@ -349,9 +349,9 @@ def mapping_components_job(spark: SparkSession, folder: str) -> DataFrame:
 def curated_parent_suggestion_job(spark: SparkSession, folder: str) -> DataFrame:
     """Suggest a parent heading for every curated term from its name and rationale.
 
-    The votes are learned from the headings' own names and from the names of
-    supplemental concepts placed under headings by mapping edges; curated rows
-    are not used for training, so every suggestion is out of sample.
+    The votes are learned from the headings' own names, from the names of
+    supplemental concepts placed under headings by mapping edges and from the other
+    curated terms; a term's own placement is left out.
     ``agrees`` tells whether the suggestion equals a parent code the curator
     declared for that term.
     """
@@ -374,15 +374,17 @@ def curated_parent_suggestion_job(spark: SparkSession, folder: str) -> DataFrame
         .join(headings.withColumnRenamed("cui", "cui2"), "cui2", "inner")
         .select("text", "label")
     )
-    examples = by_name.unionByName(by_mapping)
     curated = t.extensions.where(F.col("childdui").isNotNull())
-    queries = curated.select(
-        F.col("childdui").alias("id"),
-        F.concat_ws(" ", "suppterm", "rationale").alias("text"),
-        F.lit(None).cast("array<string>").alias("own"),
+    declared = curated.select(F.col("childdui").alias("id"), F.col("parentdui").alias("label")).distinct()
+    known = declared.join(headings.select("label").distinct(), "label", "left_semi")
+    texts = curated.groupBy(F.col("childdui").alias("id")).agg(
+        F.array_join(F.sort_array(F.collect_set(F.concat_ws(" ", "suppterm", "rationale"))), " ").alias("text")
     )
+    own = known.groupBy("id").agg(F.collect_set("label").alias("own"))
+    queries = store_keys(texts.join(own, "id", "left"), "curated-texts")
+    by_curator = queries.select("text", F.explode("own").alias("label"))
+    examples = by_name.unionByName(by_mapping).unionByName(by_curator)
     suggested = suggest.suggest_labels(queries, suggest.word_votes(examples))
-    declared = curated.select(F.col("childdui").alias("id"), F.col("parentdui").alias("label")).distinct()
     agrees = declared.withColumn("agrees", F.lit(True))
     return suggested.join(agrees, ["id", "label"], "left").select(
         F.col("id").alias("childdui"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arborist.operators.graph import STEP_KINDS
+from arborist.operators.sizing import BROADCAST_BYTES, total_bytes
 from arborist.operators.terms import MAPPED_FROM, THESAURUS
 from arborist.session import checkpoint_dir
 
@@ -197,13 +198,14 @@ def _small_star(edges: DataFrame, m: DataFrame) -> DataFrame:
     """Link a node and all its smaller neighbours to the smallest of them.
 
     For each node ``hi`` with smallest lower neighbour ``m``: ``(hi, m)``, and
-    ``(lo, m)`` for every other lower neighbour ``lo``.
+    ``(lo, m)`` for every other lower neighbour ``lo``. Edges that ``moved`` in the
+    large-star step before stay marked.
     """
     joined = edges.join(m.withColumnRenamed("node", "hi"), "hi", "inner")
     relinked = joined.where(F.col("lo") != F.col("m")).select(
         F.col("lo").alias("hi"), F.col("m").alias("lo"), F.lit(True).alias("moved")
     )
-    kept = joined.select("hi", F.col("m").alias("lo"), F.lit(False).alias("moved"))
+    kept = joined.select("hi", F.col("m").alias("lo"), "moved")
     return relinked.unionByName(kept).groupBy("hi", "lo").agg(F.max("moved").alias("moved"))
 
 
@@ -219,8 +221,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     the logarithm of the component size, not with its diameter.
 
     Every step is one map-side combined minimum per node and one equi-join on
-    the node. The minima are stored before the join: both inputs then come
-    straight from a shuffle, and adaptive execution can split a hub's edges.
+    the node. There are at most as many minima as edges, so if the edges fit a
+    broadcast, the minima do too. Otherwise they are stored before the join: both inputs
+    then come straight from a shuffle, and adaptive execution can split a hub's edges.
     NULL ends and self-edges are left out.
     """
     rounds = _Rounds(pairs.sparkSession, "components")
@@ -228,15 +231,19 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     edges, _ = rounds.store(
         pairs.where(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct()
     )
+    fits = (edges.agg(total_bytes(edges)).first()[0] or 0) <= BROADCAST_BYTES
+
+    def minima(edges: DataFrame) -> DataFrame:
+        m = _smallest_lower_neighbour(edges)
+        return F.broadcast(m) if fits else rounds.store(m)[0]
+
     while True:
-        m, _ = rounds.store(_smallest_lower_neighbour(edges))
-        large, _ = rounds.store(_large_star(edges, m))
-        edges = large.select("hi", "lo")
-        m, _ = rounds.store(_smallest_lower_neighbour(edges))
-        small, _ = rounds.store(_small_star(edges, m))
+        large = _large_star(edges, minima(edges))
+        if not fits:
+            large, _ = rounds.store(large)
+        small, _ = rounds.store(_small_star(large, minima(large)))
         edges = small.select("hi", "lo")
-        moved = large.where("moved").limit(1).unionByName(small.where("moved").limit(1))
-        if moved.limit(1).count() == 0:
+        if small.where("moved").isEmpty():
             break
     leaves = edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     centres = edges.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from arborist.functions.paths import parent_path, path_prefix, prefix_depths, segment_count, top_segment
 from arborist.operators.terms import MAIN_HEADING, THESAURUS
+from arborist.sources.sinks import store_keys
 
 
 def thesaurus_paths(positions: DataFrame, sab: str = THESAURUS) -> DataFrame:
@@ -231,6 +232,8 @@ def related_pair_common_ancestor(
         .join(owners.select(F.col("cui").alias("cui1")), "cui1", "left_semi")
         .join(owners.select(F.col("cui").alias("cui2")), "cui2", "left_semi")
     )
+    # Stored, so that adaptive execution can split the pairs of a hot concept.
+    pairs = store_keys(pairs, "related-pairs")
     prefixes = (
         paths.select("cui", "hcd", F.explode(prefix_depths("hcd")).alias("depth"))
         .select("cui", path_prefix("hcd", F.col("depth")).alias("prefix"), "depth")

@@ -309,11 +309,9 @@ def unlabelled_walk_ends_job(
         walk.select(F.col("child_cui").alias("cui"), "level")
     )
     labelled = build_concept_lookup(t).select("cui").distinct()
-    return (
-        ends.join(labelled, "cui", "left_anti")
-        .groupBy("cui")
-        .agg(F.min("level").cast("int").alias("first_level"))
-    )
+    # One row per concept before the join, so that no concept is hot there.
+    first = ends.groupBy("cui").agg(F.min("level").cast("int").alias("first_level"))
+    return first.join(labelled, "cui", "left_anti")
 
 
 def multi_seed_walk_job(spark: SparkSession, folder: str, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:

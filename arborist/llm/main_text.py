@@ -46,12 +46,14 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 # Elements that end an open one of the same group.
 SIBLINGS = {"p": "p", "li": "li", "dd": "dd dt", "dt": "dd dt", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# What a tag holds after its name. A quote mark opens a value only right after an equals sign.
+_ATTRIBUTES = r"""(?:[^>=]|=(?!\s*["'])|=\s*"[^"]*"|=\s*'[^']*')*"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Tags of MARKUP_TAGS, outside comments and scripts.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|$)|<(script|style)\b.*?(?:</\1\s*>|$)|<(/?)(noscript|svg)(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I
+    rf"<!--.*?(?:-->|$)|<(script|style)\b.*?(?:</\1\s*>|$)|<(/?)(noscript|svg)(?=[\s/>])({_ATTRIBUTES})>", re.S | re.I
 )
 _UNQUOTED_END = re.compile(r"""=\s*[^\s"'=]+$""")
 

@@ -146,9 +146,11 @@ def reply_conversations(
     Returns ``thread, conversation, position, depth, turn, parent_turn, role, text``;
     ``conversation`` is the turn of the first message.
     """
+    # The hash passes over NULLs, so it also takes in which fields are NULL.
+    fields = [thread, turn, role, text]
     found = stored(
         messages.select(
-            F.xxhash64(thread, turn, role, text).alias("node"), F.col(thread).alias("thread"),
+            F.xxhash64(*fields, *[F.col(c).isNull() for c in fields]).alias("node"), F.col(thread).alias("thread"),
             F.coalesce(F.col(turn).cast("long"), F.lit(-1)).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text"),
         ).dropDuplicates(["node"]),
         "messages",

@@ -175,6 +175,22 @@ def test_hidden_elements_leave_the_text_after_them(hidden):
     assert [text for _, text, _ in main_text.leaf_blocks(page)] == ["One two.", "Three.", "Four."]
 
 
+@pytest.mark.parametrize("page, texts", [
+    ('<p class="a"">Hello "world" said.</p>', ['Hello "world" said.']),
+    ("<p><a title=it's href=x>Link</a> It's fine.</p>", ["Link It's fine."]),
+    ("<p title='a > b' data-x = \"c > d\">One</p><p id=>Two</p>", ["One", "Two"]),
+])
+def test_quote_marks_inside_tags(page, texts):
+    assert [text for _, text, _ in main_text.leaf_blocks(page)] == texts
+
+
+def test_messages_that_differ_in_missing_fields_only_all_stay(spark):
+    # Chat turns made up for the test.
+    rows = [("t", 1, "hello", None), ("t", 1, None, "hello"), ("t", 1, None, None), (None, 1, "t", "hello")]
+    docs = spark.createDataFrame(rows, "conv_id string, turn long, role string, text string")
+    assert quotations.reply_conversations(docs).count() == 4
+
+
 def test_replies_follow_what_they_quote(spark):
     # Chat turns made up for the test.
     rows = [

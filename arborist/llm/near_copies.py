@@ -8,10 +8,12 @@ agree in a band are candidates. Candidates are checked on their whole texts.
 
 No group of candidates is turned into all its pairs. Texts are compared with one
 hub per bucket, the member that agrees with the most other texts; a text from which
-copies were made is such a member. Only the hub then leaves the bucket. While some
-of the others are not linked to each other through hubs, all of them stay together
-with those that agree with them in one more band, and get a new hub there; a text
-that is similar to one hub can still link others to it. Links then join into classes.
+copies were made is such a member. After each round, links join into classes over all
+buckets, and a bucket whose members are of one class is done. In the others, the hub
+leaves, and the rest are split by their next band. The bands follow one another in a
+few fixed orders, so a text has a bounded number of places at every depth, and the
+work grows in proportion to the size of a group. A pair is lost if neither text is
+the hub in any bucket that both reach and no other text links them.
 
 Rarity comes from document counts over the whole corpus in a fixed number of hash
 cells, so a shingle weighs less once it is in more documents than a cell holds on
@@ -45,6 +47,8 @@ BAND_SAMPLES = 3
 # Candidates whose samples agree less than this are not similar; a pair at the
 # threshold falls below it about once in 10,000 times.
 LEAST_AGREEMENT = 0.5
+# The orders in which a bucket's members are split by further bands; each must have no divisor in common with BANDS.
+STRIDES = (1, 3, 7, 9)
 RARITY_WEIGHT = 0.25
 CELLS = 1 << 18
 _SLICES = 64
@@ -172,15 +176,20 @@ def _verify(factors: np.ndarray, threshold: float):
     return work
 
 
-def _unlinked(places: DataFrame) -> DataFrame:
-    """The buckets with members that are not known to be linked."""
-    parts = places.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    return stored(parts.where("low < high").select("bucket"), "shared-buckets")
+def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``parts`` after the classes at both ends of every link became one."""
+    known = parts.select("node", "part")
+    ends = links.join(known, "node").select("hub", F.col("part").alias("other")).join(
+        known.withColumnRenamed("node", "hub"), "hub"
+    )
+    merged = connected_components(ends.select("part", "other")).withColumnRenamed("node", "part")
+    return stored(
+        parts.join(merged, "part", "left").select("node", F.coalesce("component", "part").alias("part"), "bands"), "classes"
+    )
 
 
-def similar_pairs(docs: DataFrame, sketches: DataFrame, factors: np.ndarray, threshold: float) -> DataFrame:
-    """Verified links ``node, hub`` between different texts that keep similar ones connected."""
-    spark = docs.sparkSession
+def linked_texts(docs: DataFrame, sketches: DataFrame, factors: np.ndarray, threshold: float) -> DataFrame:
+    """``node, part`` of the different texts that have candidates: similar texts share a part."""
     texts = stored(sketches.where("node is not null").groupBy("node").agg(
         F.min(F.struct(*KEY)).alias("key"), F.first("samples").alias("samples")
     ).select("node", "key.*", "samples"), "sketches")
@@ -192,57 +201,47 @@ def similar_pairs(docs: DataFrame, sketches: DataFrame, factors: np.ndarray, thr
     shared = stored(bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "shared-buckets")
     members = stored(bands.join(shared, "bucket"), "bucket-members")
     agreeing = stored(members.groupBy("node").agg(F.sum("size").alias("agreeing")), "agreement")
-    candidates = agreeing.join(texts, "node")
+    known = stored(agreeing.join(texts, "node"), "candidate-sketches")
     content = stored(
-        keyed(docs, F.col("text")).dropDuplicates(KEY).join(candidates.select("node", *KEY), KEY).select("node", "text"),
+        keyed(docs, F.col("text")).dropDuplicates(KEY).join(known.select("node", *KEY), KEY).select("node", "text"),
         "candidate-texts",
     )
-    known = stored(candidates.select("node", "agreeing", "samples"), "candidate-sketches")
-    places = members.select("node", "band", "bucket")
-    # Members of a bucket with the same part are known to be linked.
-    open_places = stored(places.join(known.select("node", "agreeing"), "node").withColumn("part", F.col("node")), "open-buckets")
-    links = []
-    while not open_places.isEmpty():
+    mine, theirs = known.select("node", "samples"), known.select(F.col("node").alias("hub"), F.col("samples").alias("others"))
+    hub_texts = content.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
+    agreement = F.aggregate(
+        F.zip_with("samples", "others", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x
+    )
+    parts = known.select("node", F.col("node").alias("part"), band.alias("bands"))
+    places = members.join(known.select("node", "agreeing"), "node").select(
+        "node", "agreeing", "band", F.lit(0).alias("stride"), "bucket", F.col("node").alias("part")
+    )
+    for depth in range(1, BANDS + 1):
+        places = stored(places, "bucket-members")
+        # Members of a bucket with the same part are known to be linked.
         hubs = stored(
-            open_places.groupBy("bucket").agg(
-                F.max(F.struct("agreeing", "node", "part")).alias("hub"), F.count(F.lit(1)).alias("size")
-            ).where("size > 1").select("bucket", F.col("hub.node").alias("hub"), F.col("hub.part").alias("hub_part")),
+            places.groupBy("bucket").agg(
+                F.max(F.struct("agreeing", "node", "part")).alias("hub"), F.min("part").alias("low"), F.max("part").alias("high")
+            ).where("low < high").select("bucket", F.col("hub.node").alias("hub"), F.col("hub.part").alias("hub_part")),
             "hubs",
         )
-        visits = stored(open_places.join(hubs, "bucket").where("node != hub"), "hub-visits")
-        pairs = visits.where("part != hub_part").select("node", "hub").distinct()
-        mine, theirs = known.select("node", "samples"), known.select(F.col("node").alias("hub"), F.col("samples").alias("others"))
-        agreement = F.aggregate(
-            F.zip_with("samples", "others", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x
-        )
+        if hubs.isEmpty():
+            break
+        visits = stored(places.join(hubs, "bucket").where("node != hub"), "hub-visits")
         close = stored(
-            pairs.join(mine, "node").join(theirs, "hub")
+            visits.where("part != hub_part").select("node", "hub").distinct().join(mine, "node").join(theirs, "hub")
             .where(agreement >= LEAST_AGREEMENT * BANDS * BAND_SAMPLES).select("node", "hub"),
             "close-pairs",
         )
-        hub_texts = content.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
         compared = close.join(content, "node").join(hub_texts, "hub").select("node", "hub", "text", "hub_text")
         found = stored(compared.mapInArrow(_verify(factors, threshold), "node long, hub long"), "similar-pairs")
-        links.append(found)
-        linked = F.col("linked").isNotNull() | (F.col("part") == F.col("hub_part"))
-        rest = stored(
-            visits.join(found.withColumn("linked", F.lit(True)), ["node", "hub"], "left").select(
-                "node", "agreeing", "band", "bucket", F.when(linked, F.col("hub_part")).otherwise(F.col("part")).alias("part")
-            ),
-            "bucket-members",
-        )
-        later = places.select("node", F.col("band").alias("next_band"), F.col("bucket").alias("next_bucket"))
-        split = stored(
-            rest.join(_unlinked(rest), "bucket").join(later, "node").where("next_band > band").select(
-                "node", "agreeing", F.col("next_band").alias("band"), F.xxhash64("bucket", "next_bucket").alias("bucket"), "part"
-            ),
-            "split-buckets",
+        if not found.isEmpty():
+            parts = _joined(parts, found)
+        stride = F.explode(F.array(*map(F.lit, STRIDES))) if depth == 1 else F.col("stride")
+        following = F.get("bands", (F.col("band") + F.col("stride") * depth) % BANDS)
+        places = visits.select("node", "agreeing", "band", stride.alias("stride"), "bucket").join(parts, "node").select(
+            "node", "agreeing", "band", "stride", F.xxhash64("bucket", "stride", following).alias("bucket"), "part"
         )
-        open_places = stored(split.join(_unlinked(split), "bucket"), "open-buckets")
-    result = spark.createDataFrame([], "node long, hub long")
-    for found in links:
-        result = result.unionByName(found)
-    return result
+    return parts
 
 
 def text_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -254,11 +253,10 @@ def text_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     sketches = stored(keyed(docs, F.col("text")).mapInArrow(
         _sketch(factors), "_id long, _h long, node long, samples array<long>"
     ), "text-samples").dropDuplicates(KEY)
-    links = similar_pairs(docs, sketches, factors, threshold)
-    groups = connected_components(links)
-    member = sketches.select(*KEY, "node").join(groups, "node", "left")
+    parts = linked_texts(docs, sketches, factors, threshold)
+    member = sketches.select(*KEY, "node").join(parts, "node", "left")
     # Rows without words are grouped by their own key.
-    group = F.coalesce("component", "node", F.xxhash64(*KEY))
+    group = F.coalesce("part", "node", F.xxhash64(*KEY))
     member = stored(member.select(*KEY, group.alias("group")), "class-members")
     heads = stored(member.groupBy("group").agg(F.min(F.struct(*KEY)).alias("head"), F.count(F.lit(1)).alias("size")), "class-heads")
     return member.join(heads, "group").select(

@@ -215,12 +215,14 @@ def linked_texts(docs: DataFrame, sketches: DataFrame, factors: np.ndarray, thre
     places = members.join(known.select("node", "agreeing"), "node").select(
         "node", "agreeing", "band", F.lit(0).alias("stride"), "bucket", F.col("node").alias("part")
     )
+    # Copies with all the samples of their original take turns with it as hubs.
+    turn = F.xxhash64("bucket", "node").alias("turn")
     for depth in range(1, BANDS + 1):
         places = stored(places, "bucket-members")
         # Members of a bucket with the same part are known to be linked.
         hubs = stored(
             places.groupBy("bucket").agg(
-                F.max(F.struct("agreeing", "node", "part")).alias("hub"), F.min("part").alias("low"), F.max("part").alias("high")
+                F.max(F.struct("agreeing", turn, "node", "part")).alias("hub"), F.min("part").alias("low"), F.max("part").alias("high")
             ).where("low < high").select("bucket", F.col("hub.node").alias("hub"), F.col("hub.part").alias("hub_part")),
             "hubs",
         )

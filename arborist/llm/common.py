@@ -64,8 +64,9 @@ def remove_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     """``docs`` without the lines that ``removed`` lists; lines are split at ``\\n``.
 
     ``removed`` has the row key and ``lines``, an array of line numbers from 0.
-    Returns the columns of ``docs`` plus ``_lines_left`` (NULL when the document
-    is not listed). Documents that lose nothing keep their text byte for byte.
+    Returns the columns of ``docs`` inside ``row``, whatever their names, and
+    ``lines_left`` (NULL when the document is not listed). Documents that lose
+    nothing keep their text byte for byte.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,4 +91,4 @@ def remove_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     schema = StructType([joined.schema["row"], joined.schema["text"], StructField("left", IntegerType())])
     cleaned = joined.select("row", "text", "lines").mapInArrow(cut, schema)
     columns = [F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
-    return cleaned.select(*columns, F.col("left").alias("_lines_left"))
+    return cleaned.select(F.struct(*columns).alias("row"), F.col("left").alias("lines_left"))

@@ -3,7 +3,8 @@
 Menus, notices and other boilerplate recur in many documents of a host. Lines
 are normalised (lower case, digits to 0, white space to one space) and hashed,
 and each host's documents are counted per line. Lines above the limits go, and
-a document that consisted mostly of such lines is rejected.
+a document that consisted mostly of such lines is rejected. The main limit is a share
+of the host's documents, so that an ordinary short line stays however large the host is.
 
 A line can also recur because whole documents were copied. Those belong to
 deduplication, which keeps one of them, so the count here looks at the texts
@@ -35,9 +36,11 @@ from arborist.llm.hashing import window_hashes, word_hashes, word_spans
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A line found in more documents of one host than this is boilerplate...
+# A line found in more documents of one host than this...
 MAX_DOCUMENTS = 30
-# ...if at least this share of them are different texts.
+# ...and in more than this share of the host's documents is boilerplate...
+MAX_HOST_SHARE = 0.05
+# ...if at least this share of the documents with the line are different texts.
 MIN_TEXT_SHARE = 2 / 3
 # A document that keeps a smaller share of its words is rejected.
 MIN_LEFT_SHARE = 0.2
@@ -151,10 +154,12 @@ def common_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Dat
 
 
 def frequent_lines(
-    common: DataFrame, max_documents: int = MAX_DOCUMENTS, min_text_share: float = MIN_TEXT_SHARE
+    common: DataFrame, hosts: DataFrame, max_documents: int = MAX_DOCUMENTS, min_text_share: float = MIN_TEXT_SHARE
 ) -> DataFrame:
     """``host, hash`` of the lines above the limits, from the result of ``common_lines``.
 
+    ``hosts`` has the number of documents of each ``host`` as ``host_documents``.
+
     The first grouping also has the text hash in its key, so a line found
     everywhere is spread over many tasks before its documents are summed.
     """
@@ -165,7 +170,7 @@ def frequent_lines(
     )
     return totals.where(
         (F.col("documents") > max_documents) & (F.col("texts") >= min_text_share * F.col("documents"))
-    ).select("host", "hash")
+    ).join(hosts, "host").where(F.col("documents") > MAX_HOST_SHARE * F.col("host_documents")).select("host", "hash")
 
 
 def line_verdicts(
@@ -175,7 +180,9 @@ def line_verdicts(
     source = keyed(docs, F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col("text"))
     profiles = stored(source.mapInArrow(_profile, _PROFILE), "line-profiles")
     common = stored(common_lines(profiles.dropDuplicates(KEY), max_documents), "common-lines")
-    frequent = stored(frequent_lines(common, max_documents, min_text_share), "frequent-lines")
+    documents = profiles.select(*KEY, "host").distinct()
+    hosts = stored(documents.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents")), "host-sizes")
+    frequent = stored(frequent_lines(common, hosts, max_documents, min_text_share), "frequent-lines")
     removed = (
         common.select(*KEY, "host", F.explode("common").alias("line")).select(*KEY, "host", "line.*")
         .join(frequent, ["host", "hash"])
@@ -204,7 +211,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     passed = verdicts.where("kept").select(*KEY, F.coalesce("lines", F.array().cast("array<int>")).alias("lines"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     good = keyed(docs, row).join(passed.select(*KEY), KEY, "left_semi").select("row.*")
-    return remove_lines(good, passed.where(F.size("lines") > 0)).drop("_lines_left")
+    return remove_lines(good, passed.where(F.size("lines") > 0)).select("row.*")
 
 
 def quality_report(docs: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def removable_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
 def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """``docs`` without later copies of line runs; documents left without a line go."""
     cleaned = remove_lines(docs, removable_lines(docs, min_lines))
-    return cleaned.where("_lines_left is null or _lines_left > 0").drop("_lines_left")
+    return cleaned.where("lines_left is null or lines_left > 0").select("row.*")
 
 
 def line_run_report(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
@@ -83,5 +83,5 @@ def line_run_report(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias("n_lines")
     source = docs.select("doc_id", "text", lines)
     return remove_lines(source, removable_lines(source, min_lines)).select(
-        "doc_id", "n_lines", F.coalesce("_lines_left", "n_lines").alias("n_lines_left"), "text"
+        "row.doc_id", "row.n_lines", F.coalesce("lines_left", "row.n_lines").alias("n_lines_left"), "row.text"
     )

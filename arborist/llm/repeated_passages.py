@@ -113,8 +113,8 @@ def cut_words(data: bytes, starts: list[int]) -> tuple[bytes, int, int]:
     return b"".join([*parts, data[kept_to:]]), len(begins), int(gone.sum())
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with the repeated passages cut out of ``text``, plus ``_words`` and ``_removed`` counts.
+def cut_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` with the repeated passages cut out of ``text``, inside ``row``, plus ``words`` and ``removed`` counts.
 
     White space between the remaining words stays as it was.
     """
@@ -135,13 +135,18 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     counts = [StructField("words", LongType()), StructField("removed", LongType())]
     cleaned = joined.mapInArrow(cut, StructType([joined.schema["row"], joined.schema["text"], *counts]))
     columns = [F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
-    return cleaned.select(*columns, F.col("words").alias("_words"), F.col("removed").alias("_removed"))
+    return cleaned.select(F.struct(*columns).alias("row"), "words", "removed")
+
+
+def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` without passages of earlier documents; documents left without a word go."""
+    return cut_passages(docs).where("removed = 0 or removed < words").select("row.*")
 
 
 def passage_digests(docs: DataFrame) -> DataFrame:
     """Words and removed words of each document, and the digest of the words that stay."""
-    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    return remove_repeated_passages(docs.select(F.col("doc_id").cast("long"), "text")).select(
-        "doc_id", F.col("_words").alias("n_words"), F.col("_removed").alias("n_removed"),
+    words = F.trim(F.regexp_replace(F.coalesce("row.text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut_passages(docs.select(F.col("doc_id").cast("long"), "text")).select(
+        "row.doc_id", F.col("words").alias("n_words"), F.col("removed").alias("n_removed"),
         F.sha2(words.cast("binary"), 256).alias("kept_sha256"),
     )

@@ -124,6 +124,14 @@ def test_boilerplate_is_cut_and_its_documents_rejected(spark):
     assert cleaned.count() == 40 and cleaned.where(F.col("text").contains("menu1")).count() == 0
 
 
+def test_ordinary_short_lines_stay_on_large_hosts(spark):
+    rng = random.Random(10)
+    body = lambda: " ".join("".join(rng.choices("klmnop", k=6)) for _ in range(60))
+    rows = [(i, body() + ("\nI agree with this." if i % 50 == 0 else "") + ("\nAbout this site" if i % 2 else ""), "a") for i in range(2000)]
+    got = by_id(line_frequency.quality_report(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert all(got[i].removed_words == (3 if i % 2 else 0) and got[i].kept for i in range(2000))
+
+
 def test_hosts_of_mostly_boilerplate_are_rejected_and_copies_are_not(spark):
     rng = random.Random(9)
     body = lambda n: " ".join("".join(rng.choices("klmnop", k=6)) for _ in range(n))

@@ -2,6 +2,10 @@
 
 Each stage takes (session, documents, folder) and works on what the stage before
 kept. All but the last return the columns of ``documents``; ``n_chars`` follows the text.
+
+Results for unusual rows: documents without text have too few words and go in the first
+stage; rows that repeat id and text leave as one in the third; extra columns pass
+through, whatever their names; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -37,8 +41,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of earlier documents; documents without any other word go."""
-    cut = repeated_passages.remove_repeated_passages(docs)
-    return _recounted(cut.where("_removed = 0 or _removed < _words").drop("_words", "_removed"))
+    return _recounted(repeated_passages.remove_repeated_passages(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

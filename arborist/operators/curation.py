@@ -42,9 +42,16 @@ def with_problem(rows: DataFrame, atoms: DataFrame) -> DataFrame:
     Checks in order: ``missing_code`` (code NULL or blank), ``missing_name``,
     ``missing_parent``, ``unknown_parent`` (the parent code, compared exactly
     as stored, is no main-heading code, so padded or lower-case codes fail).
+    """
+    return with_parent_problem(rows, heading_codes(atoms))
+
+
+def with_parent_problem(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """:func:`with_problem` with the distinct heading ``codes`` at hand.
+
     Works on batch and streaming rows alike (a join with the static headings).
     """
-    known = heading_codes(atoms).select(F.col("code").alias("parentdui"), F.lit(True).alias("known"))
+    known = codes.select(F.col("code").alias("parentdui"), F.lit(True).alias("known"))
     problem = (
         F.when(_blank("childdui"), "missing_code")
         .when(_blank("suppterm"), "missing_name")

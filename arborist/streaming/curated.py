@@ -22,25 +22,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from arborist.operators.curation import CURATED_COLUMNS, with_problem
+from arborist.operators.curation import CURATED_COLUMNS, heading_codes, with_parent_problem
 from arborist.session import checkpoint_dir, output_dir
+from arborist.sources.sinks import store_keys
 from arborist.sources.tables import EXTENSIONS_SCHEMA, file_versions, read_table, table_path
 from arborist.sources.versions import result_place
 
 
+# Size of the files that one batch reads.
+BATCH_BYTES = 512 << 20
+
 CHECKED_SCHEMA = StructType(list(EXTENSIONS_SCHEMA.fields) + [StructField("problem", StringType(), True)])
 LANDED_SCHEMA = StructType(list(EXTENSIONS_SCHEMA.fields) + [StructField("day", DateType(), True)])
 
 
 def read_curated_stream(
-    spark: SparkSession, path: str, files_per_batch: int = 1, file_glob: str | None = None
+    spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES, file_glob: str | None = None
 ) -> DataFrame:
     """A streaming DataFrame over the curated Parquet files in the folder ``path``.
 
+    A batch takes as many files as fit ``batch_bytes``, at least one, so many small
+    files do not each cost the fixed time of a batch.
+
     ``file_glob`` restricts the files picked up (for example to one file name
     when several tables share a folder).
     """
-    reader = spark.readStream.schema(EXTENSIONS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(EXTENSIONS_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(path)
@@ -70,8 +77,12 @@ def run_curated_intake_stream(
     available_now: bool = True,
     file_glob: str | None = None,
 ):
-    """Start the two validation queries; return them (finished when ``available_now``)."""
-    checked = with_problem(read_curated_stream(spark, source, file_glob=file_glob), atoms)
+    """Start the two validation queries; return them (finished when ``available_now``).
+
+    The heading codes are taken from ``atoms`` once and stored, so no batch reads all names.
+    """
+    codes = store_keys(heading_codes(atoms), "heading-codes")
+    checked = with_parent_problem(read_curated_stream(spark, source, file_glob=file_glob), codes)
     started = []
     for name, cond, path in (
         ("accepted", F.col("problem").isNull(), accepted_path),

@@ -161,3 +161,20 @@ def test_walk_over_a_table_of_several_files_keeps_a_missing_parent(spark, scratc
     spark.createDataFrame(rows, schema).repartition(4).write.parquet(f"{folder}/relations.parquet")
     got = {tuple(r) for r in walk_descendants_job(spark, folder).collect()}
     assert got == {(None, "C0000102", 1), ("C0000102", "C2", 2), ("C2", "C3", 3)}
+
+
+def test_many_small_files_are_read_in_one_batch_without_reading_all_names(spark, scratch):
+    source, sinks = os.path.join(scratch, "small-files"), os.path.join(scratch, "small-files-sinks")
+    filed = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up curated rows, one file each.
+    rows = [(f"E{i}", "Name", "D1", None, "r", filed) for i in range(6)]
+    for row in rows:
+        spark.createDataFrame([row], EXTENSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    names = os.path.join(scratch, "small-files-names")
+    atoms_df(spark, [("K1", "MSH", "MH", "D1", "Root")]).write.parquet(names)
+    started = run_curated_intake_stream(
+        spark, source, spark.read.parquet(names), f"{sinks}/accepted", f"{sinks}/quarantine", f"{sinks}-checkpoint"
+    )
+    assert [query.lastProgress.batchId for query in started] == [0, 0]
+    assert all("small-files-names" not in query._jsq.explainInternal(True) for query in started)
+    assert read_intake_result(spark, f"{sinks}/accepted", f"{sinks}/quarantine").count() == len(rows)

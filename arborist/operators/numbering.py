@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arborist.session import checkpoint_dir
+from arborist.session import checkpoint_dir, small_tasks
 
 _POS_BITS = 33
 
@@ -81,5 +81,6 @@ def _store(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` under the checkpoint directory and return the stored copy."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{folder}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with small_tasks(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arborist.functions.paths import path_prefix, prefix_depths
-from arborist.operators.sizing import broadcast_if_small
+from arborist.functions.paths import parent_path, path_prefix, prefix_depths
+from arborist.operators.sizing import is_small
+from arborist.sources.sinks import store_keys
 
 
 def expand_paths(
@@ -46,8 +47,10 @@ def ancestor_closure(nodes: DataFrame, descriptors: DataFrame, carry: tuple[str,
     named in ``carry`` are passed through after the closure columns.
 
     The headings are broadcast when their size is within
-    :data:`~arborist.operators.sizing.BROADCAST_BYTES`, so the expanded
-    prefixes (nodes times depth, the largest table here) are never shuffled.
+    :data:`~arborist.operators.sizing.BROADCAST_BYTES`. Otherwise each distinct path
+    that has nodes right below it is expanded and labelled once, and the nodes are joined
+    with the ancestors of that path. Either way the expanded nodes (nodes
+    times depth, the largest table here) are never shuffled.
     """
     targets = nodes.select(
         F.col("dui").alias("target_dui"),
@@ -56,15 +59,20 @@ def ancestor_closure(nodes: DataFrame, descriptors: DataFrame, carry: tuple[str,
         "termtype",
         *carry,
     )
-    prefixes = expand_paths(targets, "target_treenum", proper=True).drop("depth")
-    labels = broadcast_if_small(
-        descriptors.select(
-            F.col("treenum").alias("parent_treenum"),
-            F.col("dui").alias("parent_dui"),
-            F.col("term").alias("parent_term"),
-        )
+    labels = descriptors.select(
+        F.col("treenum").alias("parent_treenum"),
+        F.col("dui").alias("parent_dui"),
+        F.col("term").alias("parent_term"),
     )
-    return prefixes.join(labels, "parent_treenum", "left").select(
+    if is_small(labels):
+        prefixes = expand_paths(targets, "target_treenum", proper=True)
+        labelled = prefixes.join(F.broadcast(labels), "parent_treenum", "left")
+    else:
+        below = targets.withColumn("path_above", parent_path("target_treenum")).where("path_above is not null")
+        below = store_keys(below, "closure-nodes")
+        prefixes = expand_paths(below.select("path_above").distinct(), "path_above")
+        labelled = below.join(prefixes.join(labels, "parent_treenum", "left"), "path_above")
+    return labelled.select(
         "target_dui",
         "term",
         "target_treenum",

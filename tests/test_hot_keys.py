@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from arborist.operators import paths, sizing
+from arborist.operators.paths import ancestor_closure
 from arborist.operators.quality import dangling_relations
 from arborist.operators.terms import supplemental_terms
+from arborist.session import small_tasks
 from fixtures import atoms_df
 
 SETTINGS = {
@@ -42,3 +46,36 @@ def test_hot_concept_is_split(spark, skew_settings):
     for job in (dangling_relations(relations, atoms), supplemental_terms(relations, atoms, scoped)):
         job.collect()
         assert "skew=true" in job._jdf.queryExecution().executedPlan().toString()
+
+
+def test_closure_is_the_same_when_headings_are_too_large_to_broadcast(spark, monkeypatch):
+    headings = [("D1", "Root", "C01"), ("D2", "Twig", "C01.1"), ("D3", "Twin", "C01.1"), (None, None, "C02.5.7")]
+    nodes = [("S1", "Leaf", "C01.1.1", "SUPP"), ("S1", "Leaf", "C01.1.1", "SUPP"), ("S2", None, "C02.5.7.1", "SUPP")]
+    nodes += [(*heading, "DESC") for heading in headings] + [("S3", "Lost", None, "SUPP")]
+    descriptors = spark.createDataFrame(headings, "dui string, term string, treenum string")
+    placed = spark.createDataFrame(nodes, "dui string, term string, treenum string, termtype string")
+    expected = ancestor_closure(placed, descriptors)
+    monkeypatch.setattr(paths, "is_small", lambda df: False)
+    shuffled = ancestor_closure(placed, descriptors)
+    assert expected.count() == 13
+    assert shuffled.exceptAll(expected).isEmpty() and expected.exceptAll(shuffled).isEmpty()
+    # The nodes are joined by the path above them, not once per ancestor.
+    assert "path_above" in shuffled._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_tables_are_written_in_tasks_of_bounded_size(spark):
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set(sizes[0], "3m")
+    try:
+        with small_tasks(spark):
+            assert [spark.conf.get(key) for key in sizes] == ["3m", "16m"]
+        assert [spark.conf.get(key, None) for key in sizes] == ["3m", None]
+    finally:
+        spark.conf.unset(sizes[0])
+
+
+def test_large_tables_are_sorted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "SORT_BYTES", 5000)
+    rows = sizing.in_order(spark.range(2000).select((-F.col("id")).alias("id")), "id")
+    assert rows.rdd.getNumPartitions() == 2000 * 44 // 5000 + 1
+    assert [r.id for r in rows.collect()] == list(range(-1999, 1))

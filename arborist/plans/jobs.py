@@ -19,6 +19,7 @@ from arborist.operators.graph import (
     walk_state_dir,
 )
 from arborist.operators.paths import PATH_LEVEL_ORDER
+from arborist.operators.sizing import in_order
 from arborist.operators.terms import (
     NARROW_SCOPE,
     WIDE_SCOPE,
@@ -129,7 +130,7 @@ def path_levels_job(spark: SparkSession, folder: str) -> DataFrame:
     run_id = new_run_id()
     lookup = publish(build_concept_lookup(tables), "concept_lookup", run_id)
     levels = publish(build_path_levels(tables, lookup), "path_levels", run_id)
-    return levels.orderBy(*PATH_LEVEL_ORDER)
+    return in_order(levels, *PATH_LEVEL_ORDER)
 
 
 # The descendant walk.
@@ -164,7 +165,7 @@ def labelled_descendant_walk_job(
     lookup = publish(build_concept_lookup(tables), "concept_lookup", run_id)
     state = snapshot_walk_state(spark, tables.relations, "descendants", seed, max_depth)
     labelled = build_labelled_walk(tables, lookup, seed, max_depth, state)
-    return publish(labelled, "labelled_descendant_walk", run_id).orderBy(*LABELLED_WALK_ORDER)
+    return in_order(publish(labelled, "labelled_descendant_walk", run_id), *LABELLED_WALK_ORDER)
 
 
 __all__ = [

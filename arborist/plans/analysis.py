@@ -220,7 +220,7 @@ def generated_path_collisions_job(spark: SparkSession, folder: str) -> DataFrame
 
 def relation_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, distinct pairs and busiest target per vocabulary, kind and label."""
-    return quality.relation_profile(read_table(spark, folder, "relations"))
+    return store_keys(quality.relation_profile(read_table(spark, folder, "relations")), "relation-profile")
 
 
 def supplemental_fanout_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,7 +167,7 @@ def shared_code_concepts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Size and completeness per vocabulary and name kind."""
-    return names.vocabulary_profile(read_table(spark, folder, "atoms"))
+    return store_keys(names.vocabulary_profile(read_table(spark, folder, "atoms")), "vocabulary-profile")
 
 
 def approx_distinct_names_per_vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,7 +132,7 @@ def curated_name_matches_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def name_word_frequencies_job(spark: SparkSession, folder: str) -> DataFrame:
     """Word occurrences and concepts in thesaurus names."""
-    return names.name_word_frequencies(read_table(spark, folder, "atoms"))
+    return store_keys(names.name_word_frequencies(read_table(spark, folder, "atoms")), "word-frequencies")
 
 
 def name_token_collisions_job(spark: SparkSession, folder: str) -> DataFrame:

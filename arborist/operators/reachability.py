@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from arborist.operators.graph import STEP_KINDS
 from arborist.operators.sizing import BROADCAST_BYTES, total_bytes
 from arborist.operators.terms import MAPPED_FROM, THESAURUS
-from arborist.session import checkpoint_dir
+from arborist.session import checkpoint_dir, small_tasks
 
 MAPPED_TO = "mapped_to"
 
@@ -36,7 +36,8 @@ class _Rounds:
     def store(self, df: DataFrame) -> tuple[DataFrame, str]:
         self.count += 1
         path = f"{self.root}/round-{self.count:04d}"
-        df.write.parquet(path)
+        with small_tasks(self.spark):
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path), path
 
     def read(self, paths: list[str], schema) -> DataFrame:
@@ -261,4 +262,5 @@ def mapping_components(relations: DataFrame) -> DataFrame:
     )
     rounds = _Rounds(relations.sparkSession, "component-sizes")
     sizes, _ = rounds.store(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
-    return labels.join(sizes, "component", "inner").select(F.col("node").alias("cui"), "component", "size")
+    sized = labels.join(sizes, "component", "inner").select(F.col("node").alias("cui"), "component", "size")
+    return rounds.store(sized)[0]

@@ -11,7 +11,7 @@ with the distinct concepts reached one level before. A step depends only on
 the concept and the level, so this yields exactly the distinct rows of the
 recursive definition.
 
-Edges that fit a broadcast are walked several levels per job, as one chain of
+Edges that fit an eighth of a broadcast, since each job sends them anew, are walked several levels per job, as one chain of
 joins, since a job's fixed cost is then most of the time. Larger graphs take one job per
 level. Every completed job is written to the checkpoint directory and recorded in
 a small progress table: the write cuts the lineage, and a restarted run with the same
@@ -31,7 +31,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from arborist.operators.sizing import BROADCAST_BYTES, broadcast_if_small, total_bytes
 from arborist.operators.terms import THESAURUS
-from arborist.session import checkpoint_dir, input_fingerprint
+from arborist.session import checkpoint_dir, input_fingerprint, small_tasks
+from arborist.sources.sinks import store_keys
 from arborist.sources.versions import read_if_present
 
 PARENT = "PAR"
@@ -93,13 +94,25 @@ def _read_progress(spark: SparkSession, state_dir: str) -> dict[int, tuple[int,
 def _store(spark: SparkSession, state_dir: str, step: int, df: DataFrame, measure: Column) -> tuple[int, str]:
     """Write a step, note it as done and return the aggregate ``measure`` of its rows (0 without rows) and its place."""
     path = f"{state_dir}/step-{step:04d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(path)
+    with small_tasks(spark):
+        df.write.parquet(path)
     found = spark.read.schema(df.schema).parquet(path).agg(measure).first()[0] or 0
     note = spark.createDataFrame([(step, found, path)], _PROGRESS_SCHEMA)
     note.coalesce(1).write.mode("append").parquet(f"{state_dir}/progress")
     return found, path
 
 
+def _to_join_once(nodes: DataFrame) -> DataFrame:
+    """The stored ``nodes`` of a level, broadcast only if they are few.
+
+    Every level sends its nodes through the driver anew, so the bound is far below that of
+    a single broadcast. Without the hint, Spark would judge by the compressed size.
+    """
+    stored = store_keys(nodes, "walk-nodes")
+    sent = broadcast_if_small(stored, BROADCAST_BYTES // 32)
+    return stored.hint("merge") if sent is stored else sent
+
+
 def _following_levels(nodes: DataFrame, edges: DataFrame, level: int, levels: int) -> DataFrame:
     """The edges met on ``levels`` levels from ``level`` on, starting at the distinct ``nodes``.
 
@@ -134,7 +147,7 @@ def run_levels(
         progress[0] = _store(spark, state_dir, 0, edges, total_bytes(edges))
     edge_bytes, edge_path = progress[0]
     edges = spark.read.schema(edges.schema).parquet(edge_path)
-    small = edge_bytes <= BROADCAST_BYTES
+    small = edge_bytes <= BROADCAST_BYTES // 8
     edges, levels_per_job = (F.broadcast(edges), LEVELS_PER_JOB) if small else (edges, 1)
 
     def nodes_after(rows: DataFrame) -> DataFrame:
@@ -151,7 +164,7 @@ def run_levels(
                     rows = rows.unionByName(more.withColumnsRenamed({"start": begin, "end": end}))
             else:
                 last = spark.read.schema(schema).parquet(paths[-1]).where(F.col(level_col) == deepest)
-                nodes = nodes_after(last) if small else broadcast_if_small(nodes_after(last))
+                nodes = nodes_after(last) if small else _to_join_once(nodes_after(last))
                 rows = _following_levels(nodes, edges, deepest + 1, until - deepest)
                 rows = rows.withColumnsRenamed({"start": begin, "end": end})
             progress[step] = _store(spark, state_dir, step, rows, F.max(level_col).cast("long"))

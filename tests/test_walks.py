@@ -63,3 +63,12 @@ def test_a_lookup_with_very_long_names_is_not_broadcast(spark):
 
     hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
     assert hinted(plan(20)) and not hinted(plan(4_000))
+
+
+def test_nodes_of_a_level_are_broadcast_only_if_few(spark, monkeypatch):
+    nodes = spark.createDataFrame([("N1",), ("N2",), ("N3",)], "start string")
+    edges = spark.createDataFrame([("N1", "N4")], "start string, end string")
+    for bound, sent in ((1 << 20, True), (32 * 100, False)):
+        monkeypatch.setattr(graph, "BROADCAST_BYTES", bound)
+        plan = graph._to_join_once(nodes).join(edges, "start")._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == sent

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -26,8 +26,8 @@ from arborist.plans.hierarchy import (
     build_labelled_walk,
     build_path_levels,
 )
-from arborist.plans.jobs import publish, snapshot_walk_state
-from arborist.session import input_fingerprint, new_run_id, output_dir
+from arborist.plans.jobs import snapshot_walk_state
+from arborist.session import input_fingerprint, new_run_id, output_dir, small_tasks
 from arborist.sources.sinks import write_and_read
 from arborist.sources.tables import VocabularyTables, load_vocabulary
 
@@ -114,24 +114,31 @@ def export_closure_by_top(closure: DataFrame, target: str) -> DataFrame:
     """Write closure rows under ``target/top=<tree>/`` and return ``top, row_count``.
 
     Dynamic partition overwrite replaces only the trees present in this
-    export; other trees' folders stay as they are.
+    export; other trees' folders stay as they are. The closure is computed
+    once, and the written rows are counted.
     """
+    spark, written = closure.sparkSession, Observation()
     with_top = closure.withColumn("top", top_segment("target_treenum"))
-    (
-        with_top.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("top")
-        .parquet(target)
-    )
-    return with_top.groupBy("top").agg(F.count(F.lit(1)).alias("row_count"))
+    observed = with_top.observe(written, F.collect_set("top").alias("tops"))
+    with small_tasks(spark):
+        (
+            observed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("top")
+            .parquet(target)
+        )
+    tops = written.get["tops"]
+    if not tops:
+        return spark.createDataFrame([], "top string, row_count long")
+    stored = spark.read.schema(with_top.schema).parquet(target).where(F.col("top").isin(tops))
+    return stored.groupBy("top").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def closure_export_by_top_job(spark: SparkSession, folder: str) -> DataFrame:
     """Export this snapshot's closure split by top-level tree."""
     tables = load_vocabulary(spark, folder)
-    closure = publish(build_closure(tables), "ancestor_closure")
     target = f"{output_dir(spark)}/closure_by_top/{snapshot_id(tables)}"
-    return export_closure_by_top(closure, target)
+    return export_closure_by_top(build_closure(tables), target)
 
 
 __all__ = [

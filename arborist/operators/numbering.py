@@ -8,15 +8,17 @@ while spreading large groups over many tasks:
 1. range-partition and sort by ``(g, o)``; a large group then spans several
    consecutive partitions,
 2. tag each row with ``monotonically_increasing_id()``, whose upper bits are the
-   partition index and lower 33 bits the row's place in the partition,
+   partition index and lower 33 bits the row's place in the partition, and with the
+   place of its group's first row there,
 3. write that tagged copy to the checkpoint directory so the positions are
    fixed even if executors are lost and stages re-run,
-4. count each group's rows per partition (one small row per group and
-   partition) and sum the counts of earlier partitions with a window over
-   those counts only,
+4. only the first group of a partition can have rows in earlier ones: those are the last
+   groups of their partitions, so one small row per partition tells how many there are,
 5. number = rows of the group in earlier partitions + place inside this
    partition - place of the group's first row here + 1.
 
+The numbered rows are shuffled once, in step 1. Neighbouring groups are told apart by 64-bit hashes.
+
 Rows that tie on every ordering key get consecutive numbers in some order;
 such rows are interchangeable wherever the library numbers them.
 """
@@ -24,9 +26,11 @@ such rows are interchangeable wherever the library numbers them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arborist.session import checkpoint_dir, small_tasks
@@ -34,6 +38,27 @@ from arborist.session import checkpoint_dir, small_tasks
 _POS_BITS = 33
 
 
+def _first_places() -> Callable[[Iterator[pd.Series]], Iterator[pd.Series]]:
+    """For each row of a partition, the place of the first row of its run of equal groups.
+
+    An inner function, so that Spark sends its code along and executors need no copy of this library.
+    """
+
+    def first_places(groups: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        place, first, last = 0, 0, 0
+        for group in groups:
+            if len(group):
+                before = np.concatenate(([last], group.to_numpy()[:-1]))
+                places = np.arange(place, place + len(group))
+                firsts = np.maximum.accumulate(np.where(group.to_numpy() != before, places, first))
+                place, first, last = place + len(group), firsts[-1], group.iloc[-1]
+                yield pd.Series(firsts)
+            else:
+                yield group
+
+    return first_places
+
+
 def number_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -48,33 +73,37 @@ def number_within_groups(
     """
     columns = df.columns
     keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order_cols)
+    # JSON tells a missing field from an empty one, which a hash of the columns does not.
+    group = F.xxhash64(F.to_json(F.struct(*group_cols))) if group_cols else F.lit(0).cast("long")
+    first_place = F.pandas_udf(_first_places(), "long")("_group") if group_cols else F.lit(0).cast("long")
     tagged = (
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_row_tag", F.monotonically_increasing_id())
+        .withColumn("_group", group)
+        .withColumn("_first", first_place)
     )
     stored = (
         _store(tagged, "numbering")
         .withColumn("_part", F.shiftrightunsigned("_row_tag", _POS_BITS))
         .withColumn("_pos", F.col("_row_tag").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
     )
-    counts = stored.groupBy("_part", *group_cols).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows")
-    )
-    earlier = (
-        Window.partitionBy(*group_cols)
-        .orderBy("_part")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    ends = stored.groupBy("_part").agg(
+        F.min_by("_group", "_pos").alias("_group"),
+        F.max_by("_group", "_pos").alias("_last_group"),
+        (F.max("_pos") - F.max("_first") + 1).alias("_last_rows"),
     )
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    s, o = stored.alias("s"), offsets.alias("o")
-    cond = [F.col("s._part") == F.col("o._part")] + [
-        F.col(f"s.{c}").eqNullSafe(F.col(f"o.{c}")) for c in group_cols
-    ]
-    number = (F.col("o._before") + F.col("s._pos") - F.col("o._first") + 1)
-    return s.join(o, cond, "inner").select(
-        *[F.col(f"s.{c}").alias(c) for c in columns], number.alias(out_col)
+    ends = _store(ends, "numbering-ends")
+    earlier = ends.select(F.col("_part").alias("_earlier"), F.col("_last_group").alias("_group"), "_last_rows")
+    continued = (
+        ends.select("_part", "_group")
+        .join(F.broadcast(earlier), "_group")
+        .where("_earlier < _part")
+        .groupBy("_part", "_group")
+        .agg(F.sum("_last_rows").alias("_before"))
     )
+    number = F.coalesce("_before", F.lit(0)) + F.col("_pos") - F.col("_first") + 1
+    return stored.join(F.broadcast(continued), ["_part", "_group"], "left").select(*columns, number.alias(out_col))
 
 
 def _store(df: DataFrame, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from arborist.functions.paths import parent_path, path_prefix, prefix_depths
 from arborist.operators.sizing import is_small
-from arborist.sources.sinks import store_keys
 
 
 def expand_paths(
@@ -50,7 +49,8 @@ def ancestor_closure(nodes: DataFrame, descriptors: DataFrame, carry: tuple[str,
     :data:`~arborist.operators.sizing.BROADCAST_BYTES`. Otherwise each distinct path
     that has nodes right below it is expanded and labelled once, and the nodes are joined
     with the ancestors of that path. Either way the expanded nodes (nodes
-    times depth, the largest table here) are never shuffled.
+    times depth, the largest table here) are never shuffled. ``nodes`` is then read
+    twice, so pass nodes that are cheap to read.
     """
     targets = nodes.select(
         F.col("dui").alias("target_dui"),
@@ -69,7 +69,6 @@ def ancestor_closure(nodes: DataFrame, descriptors: DataFrame, carry: tuple[str,
         labelled = prefixes.join(F.broadcast(labels), "parent_treenum", "left")
     else:
         below = targets.withColumn("path_above", parent_path("target_treenum")).where("path_above is not null")
-        below = store_keys(below, "closure-nodes")
         prefixes = expand_paths(below.select("path_above").distinct(), "path_above")
         labelled = below.join(prefixes.join(labels, "parent_treenum", "left"), "path_above")
     return labelled.select(

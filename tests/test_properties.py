@@ -43,6 +43,16 @@ def test_numbering_matches_row_number_with_a_hot_group(spark, seed):
     assert sort_rows(tuple(r) for r in ours.collect()) == sort_rows(tuple(r) for r in window.collect())
 
 
+def test_numbered_rows_are_not_shuffled_again(spark):
+    data = [(i % 2 and "a" or None, i % 3 and "a" or None, i % 500) for i in range(3000)]
+    df = spark.createDataFrame(data, "a string, b string, x int").select(F.struct("a", "b").alias("g"), "x")
+    ours = number_within_groups(df, ["g"], [F.col("x")]).select("g", "x", "n")
+    window = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("x")))
+    assert ours.exceptAll(window).isEmpty() and window.exceptAll(ours).isEmpty()
+    plan = ours._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "Window" not in plan
+
+
 def brute_walk(edges, seed, max_depth=100):
     parents = [(b, a) for a, b in edges]
     children = defaultdict(set)

@@ -11,9 +11,10 @@ with the distinct concepts reached one level before. A step depends only on
 the concept and the level, so this yields exactly the distinct rows of the
 recursive definition.
 
-Edges that fit an eighth of a broadcast, since each job sends them anew, are walked several levels per job, as one chain of
-joins, since a job's fixed cost is then most of the time. Larger graphs take one job per
-level. Every completed job is written to the checkpoint directory and recorded in
+Several levels are walked per job, as one chain of joins. Edges that fit an eighth of a
+broadcast are sent to all tasks, once per job. Larger ones are shuffled once per job, and nothing
+of them or of the reached concepts passes through the driver: even a few broadcast rows take a whole
+memory page there, on every level. Every completed job is written to the checkpoint directory and recorded in
 a small progress table: the write cuts the lineage, and a restarted run with the same
 state folder resumes after the last stored level. A walk that still has rows beyond
 ``max_depth`` (a cycle, or a deeper graph than expected) raises :class:`WalkDepthError`
@@ -32,14 +33,13 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from arborist.operators.sizing import BROADCAST_BYTES, broadcast_if_small, total_bytes
 from arborist.operators.terms import THESAURUS
 from arborist.session import checkpoint_dir, input_fingerprint, small_tasks
-from arborist.sources.sinks import store_keys
 from arborist.sources.versions import read_if_present
 
 PARENT = "PAR"
 BROADER = "RB"
 STEP_KINDS = (PARENT, BROADER)
 DEFAULT_MAX_DEPTH = 100
-# Levels that one job walks when the edges fit a broadcast.
+# Levels that one job walks.
 LEVELS_PER_JOB = 8
 
 WALK_SCHEMA = StructType(
@@ -103,14 +103,8 @@ def _store(spark: SparkSession, state_dir: str, step: int, df: DataFrame, measur
 
 
 def _to_join_once(nodes: DataFrame) -> DataFrame:
-    """The stored ``nodes`` of a level, broadcast only if they are few.
-
-    Every level sends its nodes through the driver anew, so the bound is far below that of
-    a single broadcast. Without the hint, Spark would judge by the compressed size.
-    """
-    stored = store_keys(nodes, "walk-nodes")
-    sent = broadcast_if_small(stored, BROADCAST_BYTES // 32)
-    return stored.hint("merge") if sent is stored else sent
+    """Edges or reached ``nodes``, to be joined by shuffling, however few they are."""
+    return nodes.hint("merge")
 
 
 def _following_levels(nodes: DataFrame, edges: DataFrame, level: int, levels: int) -> DataFrame:
@@ -148,14 +142,14 @@ def run_levels(
     edge_bytes, edge_path = progress[0]
     edges = spark.read.schema(edges.schema).parquet(edge_path)
     small = edge_bytes <= BROADCAST_BYTES // 8
-    edges, levels_per_job = (F.broadcast(edges), LEVELS_PER_JOB) if small else (edges, 1)
+    edges = F.broadcast(edges) if small else _to_join_once(edges)
 
     def nodes_after(rows: DataFrame) -> DataFrame:
         return rows.select(*tags, F.col(end).alias("start")).distinct()
 
     deepest, paths, step = 0, [], 1
     while True:
-        until = min(deepest + levels_per_job, max_depth + 1)
+        until = min(deepest + LEVELS_PER_JOB, max_depth + 1)
         if step not in progress:
             if step == 1:
                 rows = first_level.withColumn(level_col, F.lit(1))
@@ -164,8 +158,7 @@ def run_levels(
                     rows = rows.unionByName(more.withColumnsRenamed({"start": begin, "end": end}))
             else:
                 last = spark.read.schema(schema).parquet(paths[-1]).where(F.col(level_col) == deepest)
-                nodes = nodes_after(last) if small else _to_join_once(nodes_after(last))
-                rows = _following_levels(nodes, edges, deepest + 1, until - deepest)
+                rows = _following_levels(nodes_after(last), edges, deepest + 1, until - deepest)
                 rows = rows.withColumnsRenamed({"start": begin, "end": end})
             progress[step] = _store(spark, state_dir, step, rows, F.max(level_col).cast("long"))
         reached, path = progress[step]

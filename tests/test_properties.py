@@ -53,6 +53,11 @@ def test_numbered_rows_are_not_shuffled_again(spark):
     assert "SortMergeJoin" not in plan and "Window" not in plan
 
 
+def test_rows_without_groups_are_numbered_across_partitions(spark):
+    df = spark.range(0, 4000, 1, 6).select((F.col("id") * 7 % 4000).alias("x")).repartition(5)
+    assert number_within_groups(df, [], [F.col("x")]).where("n != x + 1").isEmpty()
+
+
 def brute_walk(edges, seed, max_depth=100):
     parents = [(b, a) for a, b in edges]
     children = defaultdict(set)

@@ -10,10 +10,12 @@ No group of candidates is turned into all its pairs. Texts are compared with one
 hub per bucket, the member that agrees with the most other texts; a text from which
 copies were made is such a member. After each round, links join into classes over all
 buckets, and a bucket whose members are of one class is done. In the others, the hub
-leaves, and the rest are split by their next band. The bands follow one another in a
-few fixed orders, so a text has a bounded number of places at every depth, and the
-work grows in proportion to the size of a group. A pair is lost if neither text is
-the hub in any bucket that both reach and no other text links them.
+leaves, and the rest are split by their next band, again with a hub in each part. The
+bands follow one another in a few fixed orders, so a text has a bounded number of places
+at every depth, and the work grows in proportion to the size of a group. A bucket of up
+to ``BUCKET_TEXTS`` members is split to the end by one task, which returns only pairs of
+different classes; a larger one is spread over tasks and split once per round. A pair
+is lost if neither text is the hub in any bucket that both reach and no other text links them.
 
 Rarity comes from document counts over the whole corpus in a fixed number of hash
 cells, so a shingle weighs less once it is in more documents than a cell holds on
@@ -47,8 +49,10 @@ BAND_SAMPLES = 3
 # Candidates whose samples agree less than this are not similar; a pair at the
 # threshold falls below it about once in 10,000 times.
 LEAST_AGREEMENT = 0.5
-# The orders in which a bucket's members are split by further bands; each must have no divisor in common with BANDS.
-STRIDES = (1, 3, 7, 9)
+# The orders in which a bucket's members are split by further bands; see `_band_after`.
+STRIDES = (1, 2, 3, 4)
+# The most members of a bucket that one task splits; their samples take 4 MB.
+BUCKET_TEXTS = 1 << 14
 RARITY_WEIGHT = 0.25
 CELLS = 1 << 18
 _SLICES = 64
@@ -176,6 +180,46 @@ def _verify(factors: np.ndarray, threshold: float):
     return work
 
 
+def _band_after(band, stride, steps: int):
+    """The band so many steps after ``band``; even strides visit every second band first, then the others."""
+    return (band + stride * steps + (1 - stride % 2) * (2 * steps // BANDS)) % BANDS
+
+
+def _hubs_within(depth: int):
+    """Pairs of a text and a hub in one bucket, which is split by further bands until none is left.
+
+    ``depth`` bands are used up. Pairs within a class or with too few equal samples are left out.
+    """
+
+    def work(table: pa.Table) -> pa.Table:
+        node, part, agreeing = (table[name].to_numpy() for name in ("node", "part", "agreeing"))
+        samples = table["samples"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), BANDS, BAND_SAMPLES)
+        bands = mix((samples * np.arange(1, 2 * BAND_SAMPLES, 2, np.uint64)).sum(axis=2))
+        band, stride = table["band"][0].as_py(), table["stride"][0].as_py()
+        pairs = [np.zeros((0, 2), np.int64)]
+        for step in [stride] if stride else STRIDES:
+            row, key = np.arange(len(node)), np.full(len(node), step, np.uint64)
+            for ahead in range(depth, BANDS):
+                key = mix(key * np.uint64(BASE) + bands[row, _band_after(band, step, ahead)])
+                order = np.lexsort((mix(key ^ node[row].view(np.uint64)), agreeing[row], key))
+                row, key = row[order], key[order]
+                first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+                sizes = np.diff(np.append(first, len(row)))
+                hub = np.repeat(row[first + sizes - 1], sizes)
+                mixed = np.minimum.reduceat(part[row], first) < np.maximum.reduceat(part[row], first)
+                stay = np.repeat(mixed, sizes) & (row != hub)
+                row, key, hub = row[stay], key[stay], hub[stay]
+                if not len(row):
+                    break
+                pairs.append(np.sort(np.stack([row, hub], axis=1)[part[row] != part[hub]], axis=1))
+        a, b = np.unique(np.concatenate(pairs), axis=0).T
+        close = (samples[a] == samples[b]).sum(axis=(1, 2)) >= LEAST_AGREEMENT * BANDS * BAND_SAMPLES
+        ends = np.sort(np.stack([node[a[close]], node[b[close]]]), axis=0)
+        return pa.table({"node": ends[0], "hub": ends[1]})
+
+    return work
+
+
 def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
     """``parts`` after the classes at both ends of every link became one."""
     known = parts.select("node", "part")
@@ -215,6 +259,13 @@ def linked_texts(docs: DataFrame, sketches: DataFrame, factors: np.ndarray, thre
     places = members.join(known.select("node", "agreeing"), "node").select(
         "node", "agreeing", "band", F.lit(0).alias("stride"), "bucket", F.col("node").alias("part")
     )
+
+    def link(close: DataFrame) -> DataFrame:
+        """The classes after the texts of the ``close`` pairs were compared."""
+        compared = close.join(content, "node").join(hub_texts, "hub").select("node", "hub", "text", "hub_text")
+        found = stored(compared.mapInArrow(_verify(factors, threshold), "node long, hub long"), "similar-pairs")
+        return parts if found.isEmpty() else _joined(parts, found)
+
     # Copies with all the samples of their original take turns with it as hubs.
     turn = F.xxhash64("bucket", "node").alias("turn")
     for depth in range(1, BANDS + 1):
@@ -222,25 +273,27 @@ def linked_texts(docs: DataFrame, sketches: DataFrame, factors: np.ndarray, thre
         # Members of a bucket with the same part are known to be linked.
         hubs = stored(
             places.groupBy("bucket").agg(
-                F.max(F.struct("agreeing", turn, "node", "part")).alias("hub"), F.min("part").alias("low"), F.max("part").alias("high")
-            ).where("low < high").select("bucket", F.col("hub.node").alias("hub"), F.col("hub.part").alias("hub_part")),
+                F.max(F.struct("agreeing", turn, "node", "part")).alias("hub"), F.min("part").alias("low"),
+                F.max("part").alias("high"), F.count(F.lit(1)).alias("size"),
+            ).where("low < high").select("bucket", "size", F.col("hub.node").alias("hub"), F.col("hub.part").alias("hub_part")),
             "hubs",
         )
         if hubs.isEmpty():
             break
         visits = stored(places.join(hubs, "bucket").where("node != hub"), "hub-visits")
-        close = stored(
+        parts = link(stored(
             visits.where("part != hub_part").select("node", "hub").distinct().join(mine, "node").join(theirs, "hub")
             .where(agreement >= LEAST_AGREEMENT * BANDS * BAND_SAMPLES).select("node", "hub"),
             "close-pairs",
-        )
-        compared = close.join(content, "node").join(hub_texts, "hub").select("node", "hub", "text", "hub_text")
-        found = stored(compared.mapInArrow(_verify(factors, threshold), "node long, hub long"), "similar-pairs")
-        if not found.isEmpty():
-            parts = _joined(parts, found)
+        ))
+        rest = visits.select("node", "agreeing", "band", "stride", "bucket", "size")
+        # Without its hub, a bucket of two has no pair left.
+        within = rest.where(F.col("size").between(3, BUCKET_TEXTS)).join(parts.select("node", "part"), "node").join(mine, "node")
+        close = within.groupBy("bucket").applyInArrow(_hubs_within(depth), "node long, hub long")
+        parts = link(stored(close.distinct(), "close-pairs"))
         stride = F.explode(F.array(*map(F.lit, STRIDES))) if depth == 1 else F.col("stride")
-        following = F.get("bands", (F.col("band") + F.col("stride") * depth) % BANDS)
-        places = visits.select("node", "agreeing", "band", stride.alias("stride"), "bucket").join(parts, "node").select(
+        following = F.get("bands", _band_after(F.col("band"), F.col("stride"), depth))
+        places = rest.where(F.col("size") > BUCKET_TEXTS).withColumn("stride", stride).join(parts, "node").select(
             "node", "agreeing", "band", "stride", F.xxhash64("bucket", "stride", following).alias("bucket"), "part"
         )
     return parts

@@ -102,6 +102,33 @@ def test_copies_that_are_unlike_each_other_stay_with_their_original(spark):
     assert len(got) == 903 and len(alone) <= 9
 
 
+def test_a_large_group_of_half_alike_texts_is_not_sent_around_again_for_every_band(spark, monkeypatch):
+    rng = random.Random(6)
+    words, rows = [f"w{rng.randrange(10**6)}" for _ in range(300)], []
+    for i in range(150):
+        # Ten changed words leave about 0.7 of similarity to the original, which is not among the rows.
+        text = list(words)
+        for place in rng.sample(range(300), 10):
+            text[place] = f"changed{i}x{place}"
+        rows.append((i, " ".join(text)))
+    rows += [(1000 + i, text.replace(f"changed{i}x", f"again{i}x", 1)) for i, text in rows[:20]]
+    docs, visits, store = spark.createDataFrame(rows, "doc_id long, text string"), [], near_copies.stored
+
+    def counted(df, name):
+        result = store(df, name)
+        visits.append(result.count() if name == "hub-visits" else 0)
+        return result
+
+    monkeypatch.setattr(near_copies, "stored", counted)
+    classes = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(docs).collect()}
+    assert all(classes[1000 + i] == classes[i] for i in range(20))
+    assert sum(visits) <= near_copies.BANDS * len(rows)
+    # Larger buckets are split over several tasks, with the same result for clear copies.
+    monkeypatch.setattr(near_copies, "BUCKET_TEXTS", 30)
+    split = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(docs).collect()}
+    assert all(split[1000 + i] == split[i] for i in range(20))
+
+
 def test_later_line_runs_go(corpus):
     got = by_id(line_runs.line_run_report(corpus))
     assert got[20].n_lines_left == 0 and got[1].n_lines_left == 6

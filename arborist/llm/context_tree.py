@@ -9,11 +9,13 @@ a text and its end mark, the logarithms give the probability of the text.
 All counts come from the whole training corpus and grow with it, so no task holds
 them at once. Documents are dealt into blocks of a fixed number of bytes. A block
 lists each word and each byte sequence once, which keeps even the most common ones
-down to one entry per block. Shards of these lists add up the corpus counts. Contexts
+down to one entry per block. The larger the blocks, the less is stored and shuffled; their
+texts are read a few at a time, so that only the lists take memory. Shards of these lists
+add up the corpus counts. Contexts
 that end in the same two bytes form a subtree; subtrees are dealt over tasks, and the
 few nodes above them are summed up from their results. Each shard then answers the
 blocks with the values for their own entries. A last pass reads the texts again,
-next to the answers for their block.
+after the answers for their block.
 
 A plain add-one word model is scored alongside for comparison.
 
@@ -25,24 +27,25 @@ each; without training texts every binary decision has probability one half.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arborist.llm.common import binary_values, stored
+from arborist.llm.common import binary_values, slices, stored
 from arborist.llm.hashing import word_hashes, word_spans
 
 DEPTH = 6
 # The depth of the subtrees' topmost nodes.
 SUBTREE_DEPTH = 2
-BLOCK_BYTES = 8_000_000
-# Texts of a block that are handled together.
+BLOCK_BYTES = 32_000_000
+# Texts of a block that are handled together: at most so many rows, and about so many bytes.
+SLICE_ROWS = 2_000
 SLICE_BYTES = 500_000
-# Lists of slices that are kept apart until they are merged.
-MERGED_LISTS = 4
-# The fewest shards; beyond it there is one per block, so a shard holds about as many entries as a block.
+# The fewest shards; beyond it there are two per block, so a shard holds about half as many entries as a block.
 LEAST_SHARDS = 64
 MARK = 255
 
@@ -119,32 +122,61 @@ def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(shards)
 
 
-def _list_block(shards: int):
-    """List the distinct words and byte sequences of one block, with their training counts."""
+class Tally:
+    """Distinct keys with the sums of their counts, added list by list.
 
-    def work(table: pa.Table) -> pa.Table:
-        texts = binary_values(table["text"].combine_chunks())
-        train = table["train"].to_numpy()
-        block = table["block"][0].as_py()
-        parts = {"word": ([], []), "gram": ([], [])}
-        for first, after in _slices(texts):
-            part = Slice(texts[first:after])
-            learns = train[first:after]
-            for kind, keys, doc in (("word", part.words, part.word_doc), ("gram", part.grams, part.gram_doc)):
-                found, counts = _count(keys, learns[doc])
-                every, total = parts[kind]
-                every.append(found)
-                total.append(counts)
-                if len(every) == MERGED_LISTS:
-                    parts[kind] = tuple([merged] for merged in _add_up(every, total))
-        rows = []
-        for kind, (keys, counts) in parts.items():
-            found, total = _add_up(keys, counts)
-            shard = _shard_of(found, shards)
-            for s in np.unique(shard):
-                mine = shard == s
-                rows.append((kind, int(s), block, _pack_keys(found[mine]), _pack(total[mine])))
-        return pa.table(dict(zip(("kind", "shard", "block", "keys", "counts"), _columns(rows, "sIIbb"))))
+    New lists wait until they hold half as many keys as the merged one.
+    """
+
+    def __init__(self):
+        self.keys, self.counts = [], []
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.keys.append(keys)
+        self.counts.append(counts)
+        if 2 * sum(map(len, self.keys[1:])) > len(self.keys[0]):
+            self.merge()
+
+    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = _add_up(self.keys, self.counts)
+        self.keys, self.counts = [keys], [counts]
+        return keys, counts
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each block with its rows, a few at a time; ``batches`` are sorted by block."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in slices(batches, SLICE_ROWS):
+            blocks = batch["block"].to_numpy()
+            starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+            for first, after in zip(starts, np.append(starts[1:], len(blocks))):
+                yield int(blocks[first]), batch.slice(first, after - first)
+
+    for block, rows in groupby(runs(), itemgetter(0)):
+        yield block, map(itemgetter(1), rows)
+
+
+def _list_blocks(shards: int):
+    """List the distinct words and byte sequences of each block, with their training counts."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in _blocks(batches):
+            lists = {"word": Tally(), "gram": Tally()}
+            for batch in rows:
+                texts, train = binary_values(batch["text"]), batch["train"].to_numpy(zero_copy_only=False)
+                for first, after in _slices(texts):
+                    part, learns = Slice(texts[first:after]), train[first:after]
+                    lists["word"].add(*_count(part.words, learns[part.word_doc]))
+                    lists["gram"].add(*_count(part.grams, learns[part.gram_doc]))
+            for kind, tally in lists.items():
+                keys, counts = tally.merge()
+                shard = _shard_of(keys, shards)
+                order = np.argsort(shard, kind="stable")
+                ends = np.cumsum(np.bincount(shard.astype(np.int64), minlength=shards))
+                parts = [(s, mine) for s, mine in enumerate(np.split(order, ends[:-1])) if len(mine)]
+                found = [(kind, s, block, _pack_keys(keys[mine]), _pack(counts[mine])) for s, mine in parts]
+                yield pa.RecordBatch.from_arrays(_columns(found, "sIIbb"), ["kind", "shard", "block", "keys", "counts"])
 
     return work
 
@@ -158,12 +190,14 @@ def _columns(rows: list[tuple], types: str) -> list[pa.Array]:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers byte by byte, first all lowest bytes: runs of zeros then compress to nothing."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers byte by byte, first all lowest bytes, and compressed: most high bytes are alike."""
+    data = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def _unpack(value: bytes) -> np.ndarray:
-    return np.frombuffer(value, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+def _unpack(value: bytes, kind: type = np.int64) -> np.ndarray:
+    data = pa.decompress(value[8:], int.from_bytes(value[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _pack_keys(keys: np.ndarray) -> bytes:
@@ -171,12 +205,16 @@ def _pack_keys(keys: np.ndarray) -> bytes:
     return _pack(np.diff(keys, prepend=np.uint64(0)))
 
 
+def _unpack_keys(value: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(value, np.uint64), dtype=np.uint64)
+
+
 def _keys(column: pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.cumsum(_unpack(value), dtype=np.uint64) for value in column.to_pylist()]
+    return [_unpack_keys(value) for value in column.to_pylist()]
 
 
 def _counts(column: pa.ChunkedArray) -> list[np.ndarray]:
-    return [_unpack(value).astype(np.int64) for value in column.to_pylist()]
+    return [_unpack(value) for value in column.to_pylist()]
 
 
 # --- the words ------------------------------------------------------------------------------
@@ -331,7 +369,7 @@ def _answer_grams(lists: pa.Table, values: pa.Table) -> pa.Table:
     order = np.argsort(keys)
     keys, chances = keys[order], chances[order]
     rows = [
-        ("gram", block, _pack_keys(mine), chances[np.searchsorted(keys, mine)].astype(np.float32).tobytes())
+        ("gram", block, _pack_keys(mine), _pack(chances[np.searchsorted(keys, mine)].astype(np.float32)))
         for block, mine in zip(lists["block"].to_pylist(), _keys(lists["keys"]))
     ]
     return pa.table(dict(zip(("kind", "block", "keys", "values"), _columns(rows, "sIbb"))))
@@ -340,11 +378,10 @@ def _answer_grams(lists: pa.Table, values: pa.Table) -> pa.Table:
 # --- scoring --------------------------------------------------------------------------------
 
 
-def _lookup(answers: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = answers.filter(pa.compute.equal(answers["kind"], kind))
-    read = _unpack if kind == "word" else lambda value: np.frombuffer(value, np.float32).astype(np.float64)
-    keys = np.concatenate([np.zeros(0, np.uint64), *_keys(rows["keys"])])
-    values = np.concatenate([np.zeros(0), *map(read, rows["values"].to_pylist())])
+def _sorted_answers(answers: list[tuple[np.ndarray, np.ndarray]], kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all answers in order, with their values."""
+    keys = np.concatenate([np.zeros(0, np.uint64), *(keys for keys, _ in answers)])
+    values = np.concatenate([np.zeros(0, kind), *(values for _, values in answers)])
     order = np.argsort(keys)
     return keys[order], values[order]
 
@@ -357,33 +394,44 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return places
 
 
-def _score_block(distinct: float, total: float, train_documents: int):
+def _score_blocks(distinct: float, total: float, train_documents: int):
+    """Score the texts of each block; the answers for the block come before them and have a ``kind``."""
     tokens = total + train_documents
     kinds = distinct + (train_documents > 0)
     base = np.log10(tokens + kinds + 1)
 
-    def work(table: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = binary_values(table["text"].combine_chunks())
-        word_keys, word_counts = _lookup(answers, "word")
-        gram_keys, gram_chances = _lookup(answers, "gram")
+    def scores(batch: pa.RecordBatch, words: tuple, grams: tuple) -> pa.RecordBatch:
+        texts = binary_values(batch["text"])
         n_tokens, n_known, base_score, score = np.zeros((4, len(texts)))
         for first, after in _slices(texts):
             part = Slice(texts[first:after])
-            counts = word_counts[_find(word_keys, part.words)]
+            counts = words[1][_find(words[0], part.words)]
             here, size = slice(first, after), after - first
             n_tokens[here] = np.bincount(part.word_doc, minlength=size) + 1
             n_known[here] = np.bincount(part.word_doc, counts > 0, size) + (train_documents > 0)
             gains = np.bincount(part.word_doc, np.log10(counts + 1), size) + np.log10(train_documents + 1)
             base_score[here] = gains - n_tokens[here] * base
-            chances = gram_chances[_find(gram_keys, part.grams)]
-            score[here] = np.bincount(part.gram_doc, chances, size)
-        return pa.table({
-            "doc_id": table["doc_id"], "held_out": pa.compute.invert(table["train"]),
+            score[here] = np.bincount(part.gram_doc, grams[1][_find(grams[0], part.grams)], size)
+        return pa.RecordBatch.from_pydict({
+            "doc_id": batch["doc_id"], "held_out": pa.compute.invert(batch["train"]),
             "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64),
             "train_tokens": np.full(len(texts), int(tokens)), "base_score": base_score, "score": score,
             "n_bytes": np.array([len(text) for text in texts], np.int64),
         })
 
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _blocks(batches):
+            answers, known = {"word": [], "gram": []}, None
+            for batch in rows:
+                n_answers = batch.num_rows - batch["kind"].null_count
+                for row in batch.slice(0, n_answers).select(["kind", "keys", "values"]).to_pylist():
+                    values = _unpack(row["values"], np.int64 if row["kind"] == "word" else np.float32)
+                    answers[row["kind"]].append((_unpack_keys(row["keys"]), values))
+                if n_answers < batch.num_rows:
+                    if known is None:
+                        known = [_sorted_answers(answers.pop("word"), np.int64), _sorted_answers(answers.pop("gram"), np.float32)]
+                    yield scores(batch.slice(n_answers), *known)
+
     return work
 
 
@@ -402,13 +450,14 @@ def score_documents(docs: DataFrame, is_training: Column, block_bytes: int = BLO
     """
     size = docs.agg(F.sum(F.octet_length("text")), F.count(F.when(is_training, 1))).first()
     blocks = int((size[0] or 0) // block_bytes) + 1
-    shards = max(LEAST_SHARDS, blocks)
+    shards = max(LEAST_SHARDS, 2 * blocks)
     dealt = docs.select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(is_training, F.lit(False)).alias("train"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"),
     )
-    lists = stored(dealt.groupBy("block").applyInArrow(_list_block(shards), _LISTS), "block-lists")
+    texts = dealt.repartition("block").sortWithinPartitions("block")
+    lists = stored(texts.mapInArrow(_list_blocks(shards), _LISTS), "block-lists")
     words, grams = lists.where("kind = 'word'"), lists.where("kind = 'gram'")
     word_answers = stored(words.groupBy("shard").applyInArrow(_answer_words, _ANSWERS), "word-counts")
     distinct, total = 0.0, 0.0
@@ -429,8 +478,9 @@ def score_documents(docs: DataFrame, is_training: Column, block_bytes: int = BLO
     model = stored(subtrees.applyInArrow(chances, "shard int, key long, chance double"), "byte-chances")
     gram_answers = grams.select("shard", "block", "keys").groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(_answer_grams, _ANSWERS)
     answers = word_answers.where("kind = 'word'").unionByName(gram_answers)
-    scores = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score_block(distinct, total, size[1]), _SCORES
+    answered = answers.unionByName(dealt, allowMissingColumns=True).repartition("block")
+    scores = answered.sortWithinPartitions("block", F.col("kind").asc_nulls_last()).mapInArrow(
+        _score_blocks(distinct, total, size[1]), _SCORES
     )
     bits = -F.col("score") / F.lit(float(np.log10(2))) / (F.col("n_bytes") + 1)
     return scores.withColumn("bits_per_byte", bits).drop("n_bytes")

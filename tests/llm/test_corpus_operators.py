@@ -11,6 +11,7 @@ from collections import defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -309,6 +310,14 @@ def test_scores_equal_a_plain_context_tree(spark):
     assert got == pytest.approx({i: tree_score(text, data[:5]) for i, text in enumerate(data)}, rel=1e-5)
 
 
+def test_lists_of_byte_sequences_are_compact():
+    texts = [f"item {i} of {i * i % 977} was sold in room {i % 89}".encode() for i in range(5_000)]
+    keys = np.unique(context_tree.Slice(texts).grams)
+    packed = context_tree._pack_keys(keys)
+    assert len(packed) < 4 * len(keys)
+    assert np.array_equal(context_tree._keys(pa.chunked_array([[packed]]))[0], keys)
+
+
 def test_empty_tables_give_empty_results(corpus):
     none = corpus.limit(0)
     assert line_frequency.apply_quality_rules(none).count() == 0

@@ -10,6 +10,7 @@ from arborist.operators.paths import ancestor_closure
 from arborist.operators.quality import dangling_relations
 from arborist.operators.terms import supplemental_terms
 from arborist.session import small_tasks
+from arborist.sources.sinks import write_table
 from fixtures import atoms_df
 
 SETTINGS = {
@@ -74,6 +75,23 @@ def test_tables_are_written_in_tasks_of_bounded_size(spark):
         spark.conf.unset(sizes[0])
 
 
+def test_more_distinct_rows_are_written_in_more_tasks(spark, tmp_path):
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+    for key, value in sizes.items():
+        spark.conf.set(key, value)
+    try:
+        write_table(spark.range(300_000).select(F.xxhash64("id").alias("id")).distinct(), f"{tmp_path}/ids")
+    finally:
+        for key in sizes:
+            spark.conf.unset(key)
+    stored = spark.read.parquet(f"{tmp_path}/ids")
+    assert stored.count() == 300_000
+    assert len(stored.inputFiles()) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_large_tables_are_sorted_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(sizing, "SORT_BYTES", 5000)
     rows = sizing.in_order(spark.range(2000).select((-F.col("id")).alias("id")), "id")
